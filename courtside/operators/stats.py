@@ -44,7 +44,7 @@ def with_windows(events: DataFrame, time_col: str = "timestamp", window: str = W
 
 def first_serve_pct(first_serves: Column, total_serves: Column) -> Column:
     """first / total * 100 in double, in that order, rounded half-up to one decimal."""
-    return F.round(first_serves.cast("double") / total_serves.cast("double") * F.lit(100.0), 1)
+    return F.round(F.try_divide(first_serves.cast("double"), total_serves.cast("double")) * F.lit(100.0), 1)
 
 
 def _serve_measures() -> list[Column]:
