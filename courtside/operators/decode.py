@@ -25,6 +25,22 @@ from courtside.functions.events import (
 FRAME_COORDINATES = ["partition", "offset"]
 
 
+def _parse_once(frames: DataFrame, schema, keep_value: bool) -> DataFrame:
+    """Frame coordinates and the parsed event fields, each value parsed exactly once.
+
+    The parse sits inside a generator (``inline`` of a one-element array), so
+    the optimizer cannot copy it into pushed-down filters, which would parse
+    the same JSON again for every predicate on an event field.
+    """
+    text = value_text(F.col("value"))
+    staged = frames.select(*FRAME_COORDINATES, text.alias("value_text"))
+    parsed = F.struct(parse_json(F.col("value_text"), schema).alias("e"), F.col("value_text"))
+    extra = [F.col("value_text"), is_json_object(F.col("value_text")).alias("is_object")] if keep_value else []
+    return staged.select(*FRAME_COORDINATES, F.inline(F.array(parsed))).select(
+        *FRAME_COORDINATES, "e.*", *extra
+    )
+
+
 def decode_serve_frames(frames: DataFrame, keep_point_score: bool = False, keep_value: bool = False) -> DataFrame:
     """Tennis frames to typed serve events (serve decoding).
 
@@ -32,15 +48,9 @@ def decode_serve_frames(frames: DataFrame, keep_point_score: bool = False, keep_
     ``keep_point_score`` adds the optional ``point_score`` text field;
     ``keep_value`` adds ``value_text`` and ``is_object`` for validation.
     """
-    text = value_text(F.col("value"))
-    decoded = frames.select(*FRAME_COORDINATES, text.alias("value_text"))
-    decoded = decoded.select(*FRAME_COORDINATES, "value_text", parse_json(F.col("value_text"), SERVE_SCHEMA).alias("e"))
-    fields = [F.col(f"e.{name}").alias(name) for name in SERVE_FIELD_NAMES]
-    if keep_point_score:
-        fields.append(F.col("e.point_score").alias("point_score"))
-    extra = []
-    if keep_value:
-        extra = [F.col("value_text"), is_json_object(F.col("value_text")).alias("is_object")]
+    decoded = _parse_once(frames, SERVE_SCHEMA, keep_value)
+    fields = list(SERVE_FIELD_NAMES) + (["point_score"] if keep_point_score else [])
+    extra = ["value_text", "is_object"] if keep_value else []
     return decoded.select(*FRAME_COORDINATES, *fields, *extra)
 
 
@@ -49,11 +59,6 @@ def decode_lap_frames(frames: DataFrame, keep_value: bool = False) -> DataFrame:
 
     ``drs_active`` is a JSON boolean only: the text ``"false"`` decodes to null.
     """
-    text = value_text(F.col("value"))
-    decoded = frames.select(*FRAME_COORDINATES, text.alias("value_text"))
-    decoded = decoded.select(*FRAME_COORDINATES, "value_text", parse_json(F.col("value_text"), LAP_SCHEMA).alias("e"))
-    fields = [F.col(f"e.{name}").alias(name) for name in LAP_FIELD_NAMES]
-    extra = []
-    if keep_value:
-        extra = [F.col("value_text"), is_json_object(F.col("value_text")).alias("is_object")]
-    return decoded.select(*FRAME_COORDINATES, *fields, *extra)
+    decoded = _parse_once(frames, LAP_SCHEMA, keep_value)
+    extra = ["value_text", "is_object"] if keep_value else []
+    return decoded.select(*FRAME_COORDINATES, *LAP_FIELD_NAMES, *extra)

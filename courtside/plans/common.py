@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators.decode import decode_lap_frames, decode_serve_frames
 from courtside.session import prepare
-from courtside.sources.tables import LAP_FRAMES, SERVE_FRAMES, read_table
+from courtside.sources.tables import LAP_FRAMES, SERVE_FRAMES, read_table, spread
 
 
 def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -17,12 +17,12 @@ def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 def serve_events(spark: SparkSession, tables: str, **options) -> DataFrame:
     """The tennis topic's frames after serve decoding."""
-    return decode_serve_frames(load(spark, tables, SERVE_FRAMES), **options)
+    return decode_serve_frames(spread(load(spark, tables, SERVE_FRAMES)), **options)
 
 
 def lap_events(spark: SparkSession, tables: str, **options) -> DataFrame:
     """The telemetry topic's frames after lap decoding."""
-    return decode_lap_frames(load(spark, tables, LAP_FRAMES), **options)
+    return decode_lap_frames(spread(load(spark, tables, LAP_FRAMES)), **options)
 
 
 def busiest(df: DataFrame, column: str):

@@ -54,18 +54,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this must be set (a folder every executor can reach). Only a
     local session without the setting gets a fresh folder of its own, which is
-    then recorded in the session so later calls agree.
+    then made the session's checkpoint folder so later calls agree.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="courtside-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="courtside-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_location(spark: SparkSession, name: str) -> str:

@@ -27,3 +27,18 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one stored table by name from a folder of Parquet tables."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that arrives in fewer splits than the cluster has cores.
+
+    A small table stored as one unsplittable file (a single Parquet row group)
+    is read by one task; decoding JSON there would leave the other cores idle.
+    Large tables arrive in many splits and pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
