@@ -31,15 +31,18 @@ STATS_KEY = ["window_start", "player", "match_id"]
 
 
 def with_windows(events: DataFrame, time_col: str = "timestamp", window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
-    """Expand each timed event into the sliding windows that contain it.
+    """Expand each timed event into the sliding windows that contain it, as a ``_w`` struct.
 
-    Adds ``window_start`` and ``window_end``; rows without a time belong to no window.
+    Aggregations group on ``_w`` itself: it carries the event-time watermark of
+    ``time_col``, so on a stream Spark drops rows for closed windows and
+    evicts their state. Rows without a time belong to no window.
     """
     timed = events.filter(F.col(time_col).isNotNull())
-    w = F.window(F.col(time_col), window, slide)
-    return timed.select("*", w.alias("_w")).select(
-        "*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")
-    ).drop("_w")
+    return timed.select("*", F.window(F.col(time_col), window, slide).alias("_w"))
+
+
+def _flat_window() -> list[Column]:
+    return [F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")]
 
 
 def first_serve_pct(first_serves: Column, total_serves: Column) -> Column:
@@ -62,9 +65,9 @@ def _momentum_parts(time_col: str, half_life_seconds: float) -> list[Column]:
         .when(F.col("outcome").isin(NEGATIVE_OUTCOMES), F.lit(-1.0))
         .otherwise(F.lit(0.0))
     )
-    age_seconds = (F.unix_micros(F.col("window_end")) - F.unix_micros(F.col(time_col))).cast("double") / F.lit(1e6)
+    age_seconds = (F.unix_micros(F.col("_w.end")) - F.unix_micros(F.col(time_col))).cast("double") / F.lit(1e6)
     weight = F.pow(F.lit(0.5), age_seconds / F.lit(half_life_seconds))
-    return [F.sum(weight * score).alias("_ws"), F.sum(weight).alias("_w")]
+    return [F.sum(weight * score).alias("_ws"), F.sum(weight).alias("_wt")]
 
 
 def serve_stats(
@@ -83,10 +86,9 @@ def serve_stats(
     if watermark:
         events = events.withWatermark(time_col, watermark)
     windowed = with_windows(events, time_col, window, slide)
-    stats = windowed.groupBy("window_start", "window_end", "player", "match_id").agg(*_serve_measures())
+    stats = windowed.groupBy("_w", "player", "match_id").agg(*_serve_measures())
     return stats.select(
-        "window_start",
-        "window_end",
+        *_flat_window(),
         "player",
         "match_id",
         "avg_serve_speed",
@@ -111,12 +113,8 @@ def momentum_scores(
     window end, so the latest points dominate.
     """
     windowed = with_windows(events, time_col, window, slide)
-    agg = windowed.groupBy("window_start", "window_end", "player", "match_id").agg(
-        *_momentum_parts(time_col, half_life_seconds)
-    )
-    return agg.select(
-        "window_start", "window_end", "player", "match_id", (F.col("_ws") / F.col("_w")).alias("momentum_score")
-    )
+    agg = windowed.groupBy("_w", "player", "match_id").agg(*_momentum_parts(time_col, half_life_seconds))
+    return agg.select(*_flat_window(), "player", "match_id", (F.col("_ws") / F.col("_wt")).alias("momentum_score"))
 
 
 def serve_stats_with_momentum(
@@ -134,12 +132,11 @@ def serve_stats_with_momentum(
     if watermark:
         events = events.withWatermark(time_col, watermark)
     windowed = with_windows(events, time_col, window, slide)
-    agg = windowed.groupBy("window_start", "window_end", "player", "match_id").agg(
+    agg = windowed.groupBy("_w", "player", "match_id").agg(
         *_serve_measures(), *_momentum_parts(time_col, half_life_seconds)
     )
     return agg.select(
-        "window_start",
-        "window_end",
+        *_flat_window(),
         "player",
         "match_id",
         "avg_serve_speed",
@@ -147,7 +144,7 @@ def serve_stats_with_momentum(
         F.col("total_serves").cast("int").alias("total_serves"),
         F.col("first_serves").cast("int").alias("first_serves"),
         first_serve_pct(F.col("first_serves"), F.col("total_serves")).alias("first_serve_pct"),
-        (F.col("_ws") / F.col("_w")).alias("momentum_score"),
+        (F.col("_ws") / F.col("_wt")).alias("momentum_score"),
     )
 
 

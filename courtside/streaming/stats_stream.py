@@ -16,6 +16,7 @@ checkpoint; a restart resumes from it without losing or repeating input.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,11 +84,12 @@ class StatsSinks:
         if not self._loaded:
             self._loaded = True
             try:
-                stored = spark.read.parquet(self.snapshot_location).filter(F.col("batch_id") < batch_id)
-                best = stored.orderBy(F.col("batch_id").desc()).limit(1).collect()
-                self._last = best[0] if best else None
-            except Exception:
-                self._last = None
+                stored = spark.read.parquet(self.snapshot_location)
+            except AnalysisException:
+                return None
+            best = stored.filter(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1)
+            found = best.select(*[f.name for f in _CANDIDATE.fields]).collect()
+            self._last = found[0] if found else None
         return self._last
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -114,8 +116,8 @@ class StatsSinks:
             best = _newer(self._previous_snapshot(spark, batch_id), candidate[0] if candidate else None)
             self._last = best
             values = [tuple(best[f.name] for f in _CANDIDATE.fields)]
-            snap = spark.createDataFrame(values, _CANDIDATE).select(*snapshot_shape()).withColumn(
-                "batch_id", F.lit(batch_id).cast("long")
+            snap = spark.createDataFrame(values, _CANDIDATE).select(
+                *snapshot_shape(), "window_start", F.lit(batch_id).cast("long").alias("batch_id")
             )
             snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
                 self.snapshot_location
