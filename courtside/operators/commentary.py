@@ -74,8 +74,11 @@ def commentary_notifications(commentary: DataFrame, events: DataFrame) -> DataFr
     the line's event id. Frames are first reduced to one row per event id, so
     the join stays one-to-one however often a message was redelivered.
     """
+    # Only frames whose event has commentary matter: a semi-join against the
+    # (much smaller) log's event ids runs before the grouping, not after it.
+    described = commentary.select("event_id").filter(F.col("event_id").isNotNull()).distinct()
     first_frame = (
-        events.filter(F.col("event_id").isNotNull())
+        events.join(described, "event_id", "left_semi")
         .groupBy("event_id")
         .agg(F.min_by(F.col("player"), F.struct("partition", "offset")).alias("player"))
     )

@@ -152,21 +152,23 @@ def _hyperplanes(dims: int, tables: int, bits: int, seed: int) -> np.ndarray:
 
 
 def _sign_codes(vec_col: str, planes: np.ndarray):
-    """Per table, the bucket code of a vector: one bit per hyperplane sign."""
+    """Per table, the bucket code of a vector: one bit per hyperplane sign.
+
+    One matrix product per Arrow batch gives every table's code at once.
+    """
     tables, bits, dims = planes.shape
-    codes = []
-    for t in range(tables):
-        code = F.lit(0)
-        for b in range(bits):
-            coeffs = [float(x) for x in planes[t, b]]
-            dot = F.aggregate(
-                F.zip_with(F.col(vec_col), F.array(*[F.lit(c) for c in coeffs]), lambda x, c: x.cast("double") * c),
-                F.lit(0.0),
-                lambda acc, x: acc + x,
-            )
-            code = code + F.when(dot >= 0, F.lit(1 << b)).otherwise(F.lit(0))
-        codes.append(F.struct(F.lit(t).alias("table"), code.alias("code")))
-    return F.explode(F.array(*codes))
+    flat = planes.reshape(tables * bits, dims)
+    weights = (1 << np.arange(bits)).astype(np.int64)
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def codes(vectors: pd.Series) -> pd.Series:
+        if len(vectors) == 0:
+            return pd.Series([], dtype=object)
+        matrix = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
+        signs = (matrix @ flat.T >= 0).reshape(len(vectors), tables, bits)
+        return pd.Series(list((signs * weights).sum(axis=2).astype(np.int32)))
+
+    return F.posexplode(codes(F.col(vec_col)))
 
 
 def approximate_nearest(
@@ -183,11 +185,11 @@ def approximate_nearest(
     """k near documents per query from random-hyperplane buckets; exact fallback when too few are found."""
     ship_package(queries.sparkSession)
     planes = _hyperplanes(dims, tables, bits, seed)
-    q = queries.select("qid", "qvec", _sign_codes("qvec", planes).alias("h")).select(
-        (F.col("h.table") * F.lit(1 << bits) + F.col("h.code")).alias("bucket"), "qid", "qvec"
+    q = queries.select("qid", "qvec", _sign_codes("qvec", planes).alias("table", "code")).select(
+        (F.col("table") * F.lit(1 << bits) + F.col("code")).alias("bucket"), "qid", "qvec"
     )
-    d = docs.select("doc_id", "dvec", _sign_codes("dvec", planes).alias("h")).select(
-        (F.col("h.table") * F.lit(1 << bits) + F.col("h.code")).alias("bucket"), "doc_id", "dvec"
+    d = docs.select("doc_id", "dvec", _sign_codes("dvec", planes).alias("table", "code")).select(
+        (F.col("table") * F.lit(1 << bits) + F.col("code")).alias("bucket"), "doc_id", "dvec"
     )
     candidates = _grid_candidates(q, d, k, False, query_block_rows, doc_chunk_rows)
     unique = candidates.groupBy("qid", "doc_id").agg(F.min("distance").alias("distance"))

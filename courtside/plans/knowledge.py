@@ -14,15 +14,22 @@ from courtside.functions.models import TemplateGenerator, hashing_embedder, temp
 from courtside.operators import retrieval
 from courtside.operators.significance import is_significant, retrieval_query
 from courtside.plans.common import load, serve_events
-from courtside.session import new_location
+from courtside.session import cut_lineage, new_location
 from courtside.sources.tables import KNOWLEDGE_DOCS
 
 
 def _notable_with_queries(spark: SparkSession, tables: str) -> DataFrame:
-    """Decoded notable aces with their search text."""
+    """Decoded notable aces with their search text.
+
+    The notable aces are a small share of all frames and feed both the
+    distinct search texts and the final per-event rows, so they are
+    checkpointed once instead of scanning and decoding the topic twice.
+    """
     notable = serve_events(spark, tables).filter(is_significant())
-    return notable.withColumn(
-        "query_text", retrieval_query(F.col("player"), F.col("outcome"), F.col("ace_count"), F.col("tournament"))
+    return cut_lineage(
+        notable.withColumn(
+            "query_text", retrieval_query(F.col("player"), F.col("outcome"), F.col("ace_count"), F.col("tournament"))
+        )
     )
 
 

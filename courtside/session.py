@@ -93,3 +93,13 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used where a small derived table feeds several branches of a plan, so the
+    large input it came from is scanned once.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
