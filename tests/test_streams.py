@@ -101,3 +101,26 @@ def test_significant_stream_equals_batch_and_restarts_cleanly(spark, data_dir):
     selected = spark.read.parquet(os.path.join(run, "selected")).drop("batch_id")
     batch = significant_serves(decode_serve_frames(spark.read.parquet(os.path.join(tables, "serve_frames.parquet"))))
     assert selected.exceptAll(batch).count() == 0 and batch.exceptAll(selected).count() == 0
+
+
+def test_archive_stream_stores_each_frame_once_across_restarts(spark, data_dir):
+    from courtside.operators.archive import archived_serves
+    from courtside.streaming.archive_stream import archived_rows, start_archive_stream
+
+    tables = os.path.join(data_dir, "odd")
+    run = tempfile.mkdtemp(prefix="run-")
+    checkpoint = os.path.join(run, "checkpoint")
+    for _ in range(2):
+        stream = read_topic(spark, path=tables, file_glob="serve_frames.parquet")
+        start_archive_stream(stream, os.path.join(run, "archive"), checkpoint, "serve", {"availableNow": True}).awaitTermination()
+    stored = archived_rows(spark, os.path.join(run, "archive"))
+    batch = archived_serves(
+        decode_serve_frames(spark.read.parquet(os.path.join(tables, "serve_frames.parquet")), keep_point_score=True, keep_value=True)
+    )
+    columns = batch.columns
+    assert sorted(map(tuple, stored.select(*columns).collect()), key=repr) == sorted(
+        map(tuple, batch.collect()), key=repr
+    )
+    quarantined = spark.read.parquet(os.path.join(run, "archive", "quarantine"))
+    frames_total = spark.read.parquet(os.path.join(tables, "serve_frames.parquet")).dropDuplicates(["partition", "offset"]).count()
+    assert stored.count() + quarantined.count() == frames_total
