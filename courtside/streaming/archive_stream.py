@@ -36,10 +36,10 @@ class ArchiveSinks:
         self.kind = kind
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch.persist()
         try:
+            if batch.isEmpty():
+                return
             if self.kind == "serve":
                 valid = shape_serve_rows(batch.filter(serve_is_valid()))
                 refused = batch.filter(~serve_is_valid()).select(

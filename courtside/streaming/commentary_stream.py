@@ -44,10 +44,10 @@ class SelectedEvents:
         self.then = then
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch.persist()
         try:
+            if batch.isEmpty():
+                return
             _write_batch(batch.select(*SIGNIFICANT_COLUMNS), self.location, batch_id)
             if self.then is not None:
                 self.then(batch, batch_id)

@@ -5,9 +5,10 @@ Each micro-batch's changed windows (update mode) go, in this order, to:
 1. the stats table, with ``window_start``, ``window_end`` and ``batch_id``,
    partitioned by (day, batch_id) and written with dynamic partition
    overwrite, so a retried batch replaces its own rows instead of adding more;
-2. the snapshot store: the newest window seen so far (never an older one),
-   one row per batch;
-3. the notification log: one ``stats_updated`` notice per batch.
+2. the publication log: the snapshot of the newest window seen so far (never
+   an older one) on channel ``latest_stats``, and one ``stats_updated``
+   notice, written together in one commit per batch so no notice is visible
+   before its snapshot.
 
 Empty batches write nothing. The batch is persisted while it feeds the three
 sinks, so the stateful aggregation runs once per batch. The query has its own
@@ -27,6 +28,7 @@ from courtside.operators.stats import SLIDE, WATERMARK, WINDOW, serve_stats
 from courtside.sources.sinks import with_day
 
 STATS_CHANNEL = "stats_updated"
+SNAPSHOT_CHANNEL = "latest_stats"
 
 _CANDIDATE = T.StructType(
     [
@@ -70,35 +72,48 @@ def _newer(a: Row | None, b: Row | None) -> Row | None:
 
 
 class StatsSinks:
-    """``foreachBatch`` handler writing stats rows, the snapshot and the notice for each batch."""
+    """``foreachBatch`` handler writing stats rows, then the snapshot and notice, for each batch."""
 
-    def __init__(self, stats_location: str, snapshot_location: str, notice_location: str):
+    def __init__(self, stats_location: str, publication_location: str):
         self.stats_location = stats_location
-        self.snapshot_location = snapshot_location
-        self.notice_location = notice_location
+        self.publication_location = publication_location
         self._last: Row | None = None
         self._loaded = False
 
     def _previous_snapshot(self, spark: SparkSession, batch_id: int) -> Row | None:
-        """The snapshot kept in memory; after a restart, the newest stored one before this batch."""
+        """The snapshot kept in memory; after a restart, the newest published one before this batch."""
         if not self._loaded:
             self._loaded = True
             try:
-                stored = spark.read.parquet(self.snapshot_location)
+                stored = spark.read.parquet(self.publication_location)
             except AnalysisException:
                 return None
-            best = stored.filter(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1)
-            found = best.select(*[f.name for f in _CANDIDATE.fields]).collect()
-            self._last = found[0] if found else None
+            latest = (
+                stored.filter((F.col("channel") == SNAPSHOT_CHANNEL) & (F.col("batch_id") < batch_id))
+                .orderBy(F.col("batch_id").desc())
+                .limit(1)
+                .select(F.from_json("payload", _CANDIDATE).alias("s"))
+                .select("s.*")
+                .collect()
+            )
+            self._last = latest[0] if latest else None
         return self._last
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
         rows = batch.select(*STREAM_STATS_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        # Cached first, so the stateful batch runs once for all sinks.
         rows.persist()
         try:
+            # The batch's snapshot candidate (Spark's top-N); none means an empty batch.
+            candidate = (
+                rows.orderBy(F.col("window_start").desc(), F.col("player").asc(), F.col("match_id").asc())
+                .limit(1)
+                .select(*[f.name for f in _CANDIDATE.fields])
+                .collect()
+            )
+            if not candidate:
+                return
             (
                 with_day(rows, "window_start")
                 .write.mode("overwrite")
@@ -106,29 +121,21 @@ class StatsSinks:
                 .partitionBy("day", "batch_id")
                 .parquet(self.stats_location)
             )
-            # The batch's candidate: one row, picked by Spark's top-N.
-            candidate = (
-                rows.orderBy(F.col("window_start").desc(), F.col("player").asc(), F.col("match_id").asc())
-                .limit(1)
-                .select("window_start", "player", "match_id", "avg_serve_speed", "ace_count", "first_serve_pct")
-                .collect()
-            )
-            best = _newer(self._previous_snapshot(spark, batch_id), candidate[0] if candidate else None)
+            best = _newer(self._previous_snapshot(spark, batch_id), candidate[0])
             self._last = best
             values = [tuple(best[f.name] for f in _CANDIDATE.fields)]
-            snap = spark.createDataFrame(values, _CANDIDATE).select(
-                *snapshot_shape(), "window_start", F.lit(batch_id).cast("long").alias("batch_id")
-            )
-            snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-                self.snapshot_location
+            snapshot = spark.createDataFrame(values, _CANDIDATE)
+            shaped = snapshot.select(F.to_json(F.struct(*snapshot_shape(), "window_start")).alias("payload"))
+            published = shaped.select(F.lit(SNAPSHOT_CHANNEL).alias("channel"), "payload").unionByName(
+                spark.range(1).select(F.lit(STATS_CHANNEL).alias("channel"), F.lit("1").alias("payload"))
             )
-            notice = spark.range(1).select(
-                F.lit(batch_id).cast("long").alias("batch_id"),
-                F.lit(STATS_CHANNEL).alias("channel"),
-                F.lit("1").alias("payload"),
-            )
-            notice.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-                self.notice_location
+            (
+                published.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .coalesce(1)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(self.publication_location)
             )
         finally:
             rows.unpersist()
@@ -146,7 +153,7 @@ def start_stats_stream(
     ``trigger`` defaults to a 2-second processing-time trigger; pass
     ``{"availableNow": True}`` to drain what is there and stop.
     """
-    sinks = StatsSinks(f"{location}/stats", f"{location}/snapshots", f"{location}/notices")
+    sinks = StatsSinks(f"{location}/stats", f"{location}/published")
     stats = stream_stats_frame(frames)
     writer = (
         stats.writeStream.outputMode("update")
