@@ -17,6 +17,7 @@ SQL_DIR = Path(__file__).parent / "sql"
 # Shared blocks in dependency order, with the blocks each one reads.
 BLOCKS = {
     "serve_events": [],
+    "hashed_vectors": [],
     "lap_events": [],
     "windowed_serves": ["serve_events"],
     "archived_serves": ["serve_events"],
@@ -40,8 +41,11 @@ def reference_names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     body = _text(name)
+    # Blocks that read a job's own CTEs are inlined where the job's text names them.
+    if "{hashed_vectors}" in body:
+        body = body.replace("{hashed_vectors}", _text("hashed_vectors"))
     needed: set[str] = set()
-    pending = [b for b in BLOCKS if _uses(body, b)]
+    pending = [b for b in BLOCKS if _uses(body, b) and b != "hashed_vectors"]
     while pending:
         block = pending.pop()
         if block not in needed:
