@@ -172,3 +172,20 @@ def emitted_windows(spark: SparkSession, location: str) -> DataFrame:
         F.max_by(F.struct(*[F.col(c) for c in STREAM_STATS_COLUMNS]), F.col("batch_id")).alias("r")
     )
     return last.select(*[F.col(f"r.{c}").alias(c) for c in STREAM_STATS_COLUMNS])
+
+
+def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """The newest published snapshot of a stats job (no row before its first batch)."""
+    published = spark.read.parquet(f"{location}/published").filter(F.col("channel") == SNAPSHOT_CHANNEL)
+    newest = published.orderBy(F.col("batch_id").desc()).limit(1)
+    shaped = T.StructType(
+        [
+            T.StructField("avg_serve_speed", T.DoubleType()),
+            T.StructField("ace_count", T.IntegerType()),
+            T.StructField("first_serve_pct", T.DoubleType()),
+            T.StructField("player", T.StringType()),
+            T.StructField("match_id", T.StringType()),
+            T.StructField("updated_at", T.StringType()),
+        ]
+    )
+    return newest.select("batch_id", F.from_json("payload", shaped).alias("s")).select("batch_id", "s.*")

@@ -71,6 +71,11 @@ def test_late_rows_update_only_open_windows(spark):
     }
     assert got == {-90: 1, -60: 1, -30: 1, 0: 1, 180: 1, 210: 2, 240: 2, 270: 2, 300: 2, 510: 1, 540: 1, 570: 1, 600: 1}
 
+    from courtside.streaming.stats_stream import read_snapshot
+
+    snap = read_snapshot(spark, out).first()
+    assert snap["updated_at"] == "1970-01-01 00:12:00" and snap["ace_count"] == 0
+
     # A restart on the same checkpoint with one more file adds only the new windows.
     before = spark.read.parquet(os.path.join(out, "stats")).count()
     _batch_file(spark, source, "b9", [_epoch_event(100, 900)], 100)
