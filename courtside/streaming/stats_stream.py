@@ -66,9 +66,9 @@ def _newer(a: Row | None, b: Row | None) -> Row | None:
         return b
     if b is None:
         return a
-    ka = (-a["window_start"].timestamp(), a["player"], a["match_id"])
-    kb = (-b["window_start"].timestamp(), b["player"], b["match_id"])
-    return a if ka <= kb else b
+    if a["window_start"] != b["window_start"]:
+        return a if a["window_start"] > b["window_start"] else b
+    return a if (a["player"], a["match_id"]) <= (b["player"], b["match_id"]) else b
 
 
 class StatsSinks:
