@@ -68,7 +68,12 @@ def _newer(a: Row | None, b: Row | None) -> Row | None:
         return a
     if a["window_start"] != b["window_start"]:
         return a if a["window_start"] > b["window_start"] else b
-    return a if (a["player"], a["match_id"]) <= (b["player"], b["match_id"]) else b
+    return a if _name_key(a) <= _name_key(b) else b
+
+
+def _name_key(row: Row) -> tuple:
+    """Ascending (player, match_id) with nulls first, as Spark orders them."""
+    return tuple((row[c] is not None, row[c] or "") for c in ("player", "match_id"))
 
 
 class StatsSinks:
