@@ -180,7 +180,7 @@ def rejected_laps(decoded: DataFrame) -> DataFrame:
 
 def strip_outer_whitespace(c: Column) -> Column:
     """Remove leading and trailing spaces, tabs, carriage returns and newlines."""
-    return F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.regexp_replace(c, r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
 
 
 def conform_commentary(rows: DataFrame) -> DataFrame:

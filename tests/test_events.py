@@ -118,3 +118,18 @@ def test_retrieval_query_keeps_empty_slots(spark):
     values = [serve(0, 1, outcome="ace", ace_count=5, tournament=None)]
     notable = significant_serves(decode_serve_frames(frames(spark, values)))
     assert retrieval_queries(notable).first()["query_text"] == "A ace ace 5  serve record history"
+
+
+def test_commentary_rules_strip_and_default(spark):
+    from courtside.operators.conform import conform_commentary
+
+    # Made-up commentary rows: padded text, blank text, a bad event id.
+    rows = [
+        (BASE, event_id(1), " \n Ace down the T.\t\n", None, None, None),
+        (BASE, event_id(2), " \n\t ", 10, "m", 2),
+        (BASE, "not-an-id", "Text", 10, "m", 2),
+    ]
+    schema = "timestamp timestamp, event_id string, commentary_text string, latency_ms int, model_name string, rag_docs_used smallint"
+    kept = conform_commentary(spark.createDataFrame(rows, schema)).collect()
+    assert len(kept) == 1
+    assert (kept[0]["commentary_text"], kept[0]["model_name"], kept[0]["rag_docs_used"]) == ("Ace down the T.", "llama3.2", 3)
