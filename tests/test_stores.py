@@ -104,3 +104,19 @@ def test_sql_export_replaces_rewritten_batches(spark, data_dir):
     some = rows.filter(F.col("batch_id") == rows.agg(F.min("batch_id")).first()[0])
     replace_batches(some, url, "processed_stats", STATS_TABLE_DDL)
     assert read_sql_table(spark, url, "processed_stats").count() == first
+
+
+def test_time_range_reads_prune_days(spark, data_dir):
+    from courtside.sources.sinks import read_time_range, write_time_partitioned
+
+    revisions = read_table(spark, os.path.join(data_dir, "sf0.01"), STAT_REVISIONS)
+    location = os.path.join(tempfile.mkdtemp(prefix="run-"), "stats")
+    write_time_partitioned(revisions, location, "window_start", ["player", "window_start"])
+    start, end = dt.datetime(2025, 3, 5), dt.datetime(2025, 3, 6, 12)
+    part = read_time_range(spark, location, "window_start", start, end)
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "day#" in plan
+    want = revisions.filter((F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))).count()
+    assert part.count() == want
+    days = {r["day"] for r in part.select("day").distinct().collect()}
+    assert days <= {dt.date(2025, 3, 5), dt.date(2025, 3, 6)}
