@@ -12,7 +12,9 @@ query block and queries once per document chunk, so the exchanged volume is
 
 Distances are summed over positions in order, in double precision, so the
 result matches a plain SQL sum of squared differences. Ties go to the lower
-document id.
+document id. The exact join compares every query with every document, so its
+work is queries x documents however it is spread; for large corpora the
+approximate join is the one to use.
 
 The approximate join first hashes every vector with random hyperplanes (one
 sign bit per plane, several independent tables) and only compares a query
@@ -24,6 +26,8 @@ to the exact join, so every query gets its full k neighbours.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -177,13 +181,23 @@ def approximate_nearest(
     k: int = 3,
     dims: int = 32,
     tables: int = 12,
-    bits: int = 3,
+    bits: int | None = None,
     seed: int = 7,
     query_block_rows: int = QUERY_BLOCK_ROWS,
     doc_chunk_rows: int = DOC_CHUNK_ROWS,
+    docs_per_bucket: int = 4096,
 ) -> DataFrame:
-    """k near documents per query from random-hyperplane buckets; exact fallback when too few are found."""
+    """k near documents per query from random-hyperplane buckets; exact fallback when too few are found.
+
+    ``bits`` (planes per table) defaults to the corpus size over
+    ``docs_per_bucket``, so a query's candidates stay near ``tables x
+    docs_per_bucket`` documents however large the corpus grows.
+    """
     ship_package(queries.sparkSession)
+    # One number: the corpus size sizes the buckets and the fallback.
+    corpus = docs.count()
+    if bits is None:
+        bits = int(min(16, max(3, math.ceil(math.log2(max(corpus, 1) / docs_per_bucket)))))
     planes = _hyperplanes(dims, tables, bits, seed)
     q = queries.select("qid", "qvec", _sign_codes("qvec", planes).alias("table", "code")).select(
         (F.col("table") * F.lit(1 << bits) + F.col("code")).alias("bucket"), "qid", "qvec"
@@ -194,8 +208,7 @@ def approximate_nearest(
     candidates = _grid_candidates(q, d, k, False, query_block_rows, doc_chunk_rows)
     unique = candidates.groupBy("qid", "doc_id").agg(F.min("distance").alias("distance"))
     found = _best_k(unique, k)
-    # One number: queries need min(k, corpus size) neighbours.
-    wanted = min(k, docs.count())
+    wanted = min(k, corpus)
     counts = found.groupBy("qid").agg(F.count(F.lit(1)).alias("found"))
     short = (
         queries.join(counts, "qid", "left")
