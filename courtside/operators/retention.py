@@ -20,7 +20,7 @@ RETENTION_DAYS = {
     "commentary_log": None,
 }
 
-# Time column the rule is judged on, per table.
+# Time column each table's rule applies to.
 RETENTION_TIME_COLUMN = {
     "serve_frames": "timestamp",
     "lap_frames": "timestamp",
