@@ -136,3 +136,20 @@ def test_sweep_writes_only_kept_rows_by_day(spark):
     kept = spark.read.parquet(location)
     assert sorted(r["message_count"] for r in kept.collect()) == [2, 4]
     assert {r["day"] for r in kept.select("day").distinct().collect()} == {dt.date(2025, 3, 3), dt.date(2025, 3, 10)}
+
+
+def test_day_compaction_replaces_only_chosen_days_and_reruns_cleanly(spark, data_dir):
+    from courtside.operators.revisions import compact_days
+    from courtside.sources.sinks import write_time_partitioned
+
+    revisions = read_table(spark, os.path.join(data_dir, "sf0.01"), STAT_REVISIONS)
+    run = tempfile.mkdtemp(prefix="run-")
+    source, target = os.path.join(run, "raw"), os.path.join(run, "compact")
+    write_time_partitioned(revisions, source, "window_start", ["player", "window_start"])
+    compact_days(spark, source, target)
+    first = sorted(map(tuple, spark.read.parquet(target).collect()), key=repr)
+    one_day = dt.date(2025, 3, 5)
+    compact_days(spark, source, target, [one_day])
+    again = sorted(map(tuple, spark.read.parquet(target).collect()), key=repr)
+    assert first == again
+    assert spark.read.parquet(target).count() == latest_revisions(revisions).count()
