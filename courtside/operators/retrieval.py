@@ -65,7 +65,8 @@ def _query_vectors(queries: DataFrame, embed: Callable[[Column], Column]) -> Dat
     return texts.select("qid", embed(F.col("qid")).alias("qvec"))
 
 
-def _doc_vectors(docs: DataFrame, embed: Callable[[Column], Column]) -> DataFrame:
+def embed_documents(docs: DataFrame, embed: Callable[[Column], Column] = hashing_embedding) -> DataFrame:
+    """Document vectors (``doc_id, dvec``) for the nearest-neighbour join."""
     return docs.select("doc_id", embed(F.col("text")).alias("dvec"))
 
 
@@ -75,15 +76,18 @@ def context_for_queries(
     k: int = CONTEXT_DOCUMENTS,
     approximate: bool = False,
     embed: Callable[[Column], Column] = hashing_embedding,
+    doc_vectors: DataFrame | None = None,
 ) -> DataFrame:
     """For each row with a ``query_text``: the k nearest documents' ids and their joined texts.
 
     Keeps the input columns and adds ``doc_ids ARRAY<BIGINT>`` (rank order) and
     ``context`` (texts in rank order, separated by a blank line). A corpus with
     fewer than k documents gives fewer; an empty one gives an empty list.
+    ``doc_vectors`` (``doc_id, dvec``) reuses document vectors built once, as a
+    stream does across its micro-batches; otherwise ``docs`` are embedded here.
     """
     qv = _query_vectors(queries, embed)
-    dv = _doc_vectors(docs, embed)
+    dv = doc_vectors if doc_vectors is not None else embed_documents(docs, embed)
     found = approximate_nearest(qv, dv, k) if approximate else nearest(qv, dv, k)
     with_text = found.join(docs.select("doc_id", "text"), "doc_id")
     per_query = with_text.groupBy("qid").agg(

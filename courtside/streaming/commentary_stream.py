@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from courtside.functions.events import iso_utc
 from courtside.operators.commentary import COMMENTARY_CHANNEL
 from courtside.operators.decode import decode_serve_frames
-from courtside.operators.retrieval import build_prompts, context_for_queries, generate_text
+from courtside.operators.retrieval import build_prompts, context_for_queries, embed_documents, generate_text
 from courtside.operators.significance import SIGNIFICANT_COLUMNS, is_significant, retrieval_query
+from courtside.session import cut_lineage
 
 
 def significant_stream(frames: DataFrame) -> DataFrame:
@@ -58,12 +59,15 @@ class SelectedEvents:
 class CommentaryHandler:
     """Per batch of notable aces: context, prompt, model sentence; then store and announce.
 
+    The corpus vectors are built once, when the handler is made, and kept in
+    the shared checkpoint folder; each batch only embeds its own search texts.
     Generated rows are persisted before the two writes, so the model runs once per batch.
     """
 
     def __init__(self, docs: DataFrame, generator_factory, model_name: str, commentary_location: str,
                  notification_location: str):
-        self.docs = docs
+        self.docs = docs.select("doc_id", "text")
+        self.vectors = cut_lineage(embed_documents(self.docs))
         self.generator_factory = generator_factory
         self.model_name = model_name
         self.commentary_location = commentary_location
@@ -73,7 +77,7 @@ class CommentaryHandler:
         with_query = batch.withColumn(
             "query_text", retrieval_query(F.col("player"), F.col("outcome"), F.col("ace_count"), F.col("tournament"))
         )
-        with_context = context_for_queries(with_query, self.docs).withColumn(
+        with_context = context_for_queries(with_query, self.docs, doc_vectors=self.vectors).withColumn(
             "rag_docs_used", F.size("doc_ids").cast("smallint")
         )
         prompts = build_prompts(with_context, keep=("rag_docs_used", "player"))
