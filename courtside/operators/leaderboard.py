@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from courtside.operators.stats import first_serve_pct
+from courtside.operators.stats import first_serve_pct, mean_of_tenths
 
 
 def ace_leaderboard(events: DataFrame) -> DataFrame:
@@ -25,8 +25,7 @@ def _side_figures(on_side: Column) -> list[Column]:
     return [
         F.count_if(on_side).alias("n"),
         F.count_if(on_side & (F.col("outcome") == F.lit("ace"))).alias("aces"),
-        F.sum(speed).alias("speed_sum"),
-        F.count(speed).alias("speed_n"),
+        mean_of_tenths(speed).alias("speed_mean"),
         F.count_if(on_side & (F.col("is_first_serve") == F.lit("true"))).alias("first"),
     ]
 
@@ -36,7 +35,7 @@ def _figures(prefix: str) -> Column:
     return F.struct(
         n.alias("total_serves"),
         aces.alias("aces"),
-        F.try_divide(F.col(f"{prefix}.speed_sum"), F.col(f"{prefix}.speed_n")).alias("avg_serve_speed"),
+        F.col(f"{prefix}.speed_mean").alias("avg_serve_speed"),
         first_serve_pct(F.col(f"{prefix}.first"), n).alias("first_serve_pct"),
     )
 

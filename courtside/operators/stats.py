@@ -50,9 +50,22 @@ def first_serve_pct(first_serves: Column, total_serves: Column) -> Column:
     return F.round(F.try_divide(first_serves.cast("double"), total_serves.cast("double")) * F.lit(100.0), 1)
 
 
+def mean_of_tenths(c: Column) -> Column:
+    """Mean of non-null values sent with one decimal, exact and independent of summation order.
+
+    The values are summed as integer tenths, so the mean is the double nearest
+    the exact decimal mean on any partitioning. A group holding a value with
+    more decimals falls back to the plain floating-point mean.
+    """
+    tenths = F.round(c * F.lit(10.0))
+    exact = F.try_divide(F.sum(tenths.cast("long")).cast("double"), F.lit(10.0) * F.count(c).cast("double"))
+    off_grid = F.max(F.abs(c * F.lit(10.0) - tenths)) > F.lit(1e-6)
+    return F.when(off_grid, F.avg(c)).otherwise(exact)
+
+
 def _serve_measures() -> list[Column]:
     return [
-        F.avg("speed_kmh").alias("avg_serve_speed"),
+        mean_of_tenths(F.col("speed_kmh")).alias("avg_serve_speed"),
         F.count_if(F.col("outcome") == "ace").alias("ace_count"),
         F.count(F.lit(1)).alias("total_serves"),
         F.count_if(F.col("is_first_serve") == "true").alias("first_serves"),
