@@ -23,7 +23,17 @@ from courtside.llm.columns import add_fields, group_starts, quoted, stored, unus
 RANDOM = np.random.default_rng(200)
 LETTERS = RANDOM.integers(0, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = int(RANDOM.integers(0, 2**62)) * 4 + 5
-RUNS = "bucket long, content long, print long, size int, start int, positions int, again boolean"
+RUNS = "bucket long, content long, print long, size int, place long"
+
+
+def packed(start: np.ndarray, positions: np.ndarray, again: np.ndarray) -> np.ndarray:
+    """A run's place in one number: start, positions and whether it may repeat itself."""
+    return start.astype(np.int64) << 32 | positions.astype(np.int64) << 1 | again
+
+
+def unpacked(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and positions."""
+    return place >> 32, (place & 0xFFFFFFFF) >> 1
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -62,7 +72,7 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs_of(text: bytes, length: int) -> list[np.ndarray]:
-    """Bucket, content hash, start and positions of each run of a text of at least ``length`` bytes, and whether it may repeat itself."""
+    """Bucket, content hash and place of each run of a text of at least ``length`` bytes."""
     gram = length // 2
     hashes = Hashes(text)
     width = length - gram + 1
@@ -75,7 +85,8 @@ def runs_of(text: bytes, length: int) -> list[np.ndarray]:
     largest = ~window_minimum(~np.pad(buckets, width - 1), width)
     smallest = grams[grams == largest]
     again = np.isin(buckets[first], smallest[1:][smallest[1:] == smallest[:-1]])
-    return [buckets[first], hashes.of(first, first + positions - 1 + length), first, positions, again]
+    content = mixed(hashes.of(first, first + positions - 1 + length) ^ positions.astype(np.uint64))
+    return [buckets[first], content, packed(first, positions, again)]
 
 
 def longs(values: np.ndarray) -> pa.Array:
@@ -87,39 +98,40 @@ def ints(values: np.ndarray) -> pa.Array:
 
 
 def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reads runs sorted by bucket, positions and content; returns repeated runs, and those to refine.
+    """Reads runs sorted by bucket and content; returns repeated runs, and those to refine.
 
     A run is repeated if another of its bucket has the same content. In a
     bucket with different runs, one of each kind is to be refined, and so is a
     run that may repeat itself.
     """
-    for bucket, content, key, size, start, positions, again in whole_groups(batches, 1):
-        kinds, groups = group_starts([bucket, positions, content]), group_starts([bucket])
+    for bucket, content, key, size, place in whole_groups(batches, 1):
+        kinds, groups = group_starts([bucket, content]), group_starts([bucket])
         members = np.diff(np.append(kinds, len(bucket)))
         group_of_kind = np.searchsorted(groups, kinds, side="right") - 1
         different = np.bincount(group_of_kind, minlength=len(groups))[group_of_kind] > 1
-        repeated = np.repeat(members > 1, members)
-        refine = np.zeros(len(bucket), bool)
-        refine[kinds[different | again[kinds]]] = True
-        for rows, repeats in ((np.flatnonzero(repeated), True), (np.flatnonzero(refine), False)):
-            yield pa.RecordBatch.from_arrays(
-                [longs(key[rows]), ints(size[rows]), ints(start[rows]), ints(positions[rows]), pa.array(np.full(len(rows), repeats))],
-                ["print", "size", "start", "positions", "repeated"],
-            )
+        repeated = np.flatnonzero(np.repeat(members > 1, members))
+        refine = kinds[different | (place[kinds] & 1 == 1)]
+        for rows, repeats in ((repeated, True), (refine, False)):
+            columns = [longs(key[rows]), ints(size[rows]), longs(place[rows]), pa.array(np.full(len(rows), repeats))]
+            yield pa.RecordBatch.from_arrays(columns, ["print", "size", "place", "repeated"])
 
 
 def settle(runs: DataFrame) -> DataFrame:
-    rows = runs.repartition("bucket").sortWithinPartitions("bucket", "positions", "content")
-    return rows.mapInArrow(settled, "print long, size int, start int, positions int, repeated boolean")
+    rows = runs.repartition("bucket").sortWithinPartitions("bucket", "content")
+    return rows.mapInArrow(settled, "print long, size int, place long, repeated boolean")
+
+
+def by_text(runs: DataFrame) -> DataFrame:
+    """The places of each text's runs."""
+    return runs.groupBy("print", "size").agg(F.collect_set("place").alias("places"))
 
 
 def run_rows(texts: list[tuple[int, int, list[np.ndarray]]]) -> pa.RecordBatch:
     """The runs of several texts, each given with its hash and size."""
     counts = [len(runs[0]) for _, _, runs in texts]
-    bucket, content, start, positions, again = (np.concatenate(parts) for parts in zip(*(runs for _, _, runs in texts)))
+    bucket, content, place = (np.concatenate(parts) for parts in zip(*(runs for _, _, runs in texts)))
     key, size = (np.repeat(np.array(values, np.int64), counts) for values in zip(*((k, n) for k, n, _ in texts)))
-    columns = [longs(bucket), longs(content), longs(key), ints(size), ints(start), ints(positions), pa.array(again)]
-    return pa.RecordBatch.from_arrays(columns, ["bucket", "content", "print", "size", "start", "positions", "again"])
+    return pa.RecordBatch.from_arrays([longs(bucket), longs(content), longs(key), ints(size), longs(place)], ["bucket", "content", "print", "size", "place"])
 
 
 def first_runs(length: int):
@@ -133,32 +145,42 @@ def first_runs(length: int):
     return cut
 
 
-def single_positions(length: int):
-    """Reads texts with the runs to refine in them; returns a run for every position of these."""
+def single_positions(length: int, text: str, key: str, size: str, places: str):
+    """Reads texts with the runs to refine in them; returns a run for every position of these.
 
-    def positions_of(text: bytes, runs: list[dict]) -> list[np.ndarray]:
-        start = np.concatenate([np.arange(r["start"], r["start"] + r["positions"]) for r in runs])
+    Copies of a text come one after the other. One of them is enough, as all
+    that is in a copied text has been found repeated before.
+    """
+
+    def positions_of(text: bytes, places: list[int]) -> list[np.ndarray]:
+        start = np.concatenate([np.arange(first, first + count) for first, count in zip(*unpacked(np.array(places, np.int64)))])
         content = Hashes(text).of(start, start + length)
-        return [content, content, start, np.ones(len(start), np.int64), np.zeros(len(start), bool)]
+        return [content, content, packed(start, np.ones(len(start)), np.zeros(len(start), bool))]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
-            if batch.num_rows:
-                yield run_rows([(key, size, positions_of(text, runs)) for text, key, size, runs in zip(*(c.to_pylist() for c in batch.columns))])
+            found = []
+            for row in zip(batch.column(text).cast(pa.binary()), *(batch.column(c).to_pylist() for c in (key, size, places))):
+                if row[3] and row[1:3] != last:
+                    found.append((row[1], row[2], positions_of(row[0].as_py(), row[3])))
+                    last = row[1:3]
+            if found:
+                yield run_rows(found)
 
     return cut
 
 
 def without_runs(length: int):
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
-    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
         rows = []
-        for text, found in zip(texts.cast(pa.binary()).to_pylist(), runs.to_pylist()):
+        for text, found in zip(texts.cast(pa.binary()).to_pylist(), places.to_pylist()):
             text = text or b""
             edges = np.zeros(len(text) + 2, np.int32)
-            for run in found or []:
-                edges[run["start"] + 1] += 1
-                edges[run["start"] + run["positions"] + length] -= 1
+            start, positions = unpacked(np.array(found or [], np.int64))
+            np.add.at(edges, start + 1, 1)
+            np.add.at(edges, start + positions + length, -1)
             gone = np.cumsum(edges)[:-1] > 0  # starts one byte early, so that the first span has an edge
             kept = np.frombuffer(text, np.uint8)[~gone[1:]].tobytes()
             rows.append((len(text), len(text) - len(kept), int((gone[1:] & ~gone[:-1]).sum()), kept))
@@ -184,10 +206,14 @@ def remove_repeated(docs: DataFrame, length: int, text: str = "text") -> DataFra
     keyed = docs.withColumns({key: F.xxhash64(quoted(text)), size: F.octet_length(quoted(text))})
     texts = keyed.where(F.col(size) >= length).select(quoted(text).cast("binary").alias("text"), F.col(key).alias("print"), F.col(size).alias("size"))
     runs = stored(settle(texts.mapInArrow(first_runs(length), RUNS)), "runs")
-    refine = runs.where("not repeated").groupBy("print", "size").agg(F.collect_set(F.struct("start", "positions")).alias("runs"))
-    single = texts.join(refine, ["print", "size"]).select("text", "print", "size", "runs").mapInArrow(single_positions(length), RUNS)
-    found = runs.where("repeated").union(settle(single).where("repeated")).groupBy("print", "size").agg(F.collect_set(F.struct("start", "positions")).alias("runs"))
-    held = unused_name(keyed, "runs")
-    found = found.select(F.col("print").alias(key), F.col("size").alias(size), F.col("runs").alias(held))
+
+    def with_places(places: DataFrame, name: str) -> DataFrame:
+        # Both joins read the same columns of all texts, so that Spark moves the texts only once.
+        return keyed.join(places.select(F.col("print").alias(key), F.col("size").alias(size), F.col("places").alias(name)), [key, size], "left")
+
+    held = unused_name(keyed, "places")
+    refine = with_places(by_text(runs.where("not repeated")), held)
+    single = settle(refine.mapInArrow(single_positions(length, text, key, size, held), RUNS))
+    found = with_places(by_text(runs.where("repeated").union(single.where("repeated"))), held)
     names = ["n_bytes", "n_removed", "n_spans", "kept"]
-    return add_fields(keyed.join(found, [key, size], "left"), without_runs(length)(quoted(text), F.col(held)), names).drop(key, size, held)
+    return add_fields(found, without_runs(length)(quoted(text), F.col(held)), names).drop(key, size, held)
