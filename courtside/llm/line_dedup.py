@@ -90,6 +90,7 @@ def repeated_places(docs: DataFrame, least_words: int) -> DataFrame:
     whole = stored(docs.where(F.col("text").isNotNull()).distinct().select("key", line.alias("line")).select("key", "line.hash", "line.words"), "document-lines")
     lines = whole.select("key", F.explode(F.arrays_zip("hash", "words")).alias("line")).select("key", "line.hash", "line.words")
     holders = lines.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last")
+    holders = stored(holders, "shared-lines")  # so that the join can split a very common line over tasks
     pairs = lines.join(holders, "hash").where("first < key").groupBy("key", "first").agg(F.sum("words").alias("shared")).where(F.col("shared") >= least_words)
     earlier = whole.select(F.col("key").alias("first"), F.col("hash").alias("earlier"))
     both = pairs.select("key", "first").join(earlier, "first").join(whole, "key")

@@ -157,6 +157,7 @@ def fit_groups(counted: DataFrame) -> DataFrame:
         model = stored(model, "group-estimates")
         away = rows.join(model, GROUP).select(*GROUP, "statistic", distance("statistic", "centre", "precision").alias("away"))
         limits = away.groupBy(*GROUP).agg(F.percentile_approx("away", CORE, 1000).alias("limit"), F.percentile_approx("away", 0.5, 1000).alias("middle"))
+        limits = stored(limits, "group-limits")
         if step < ROUNDS:
             model = estimates(away.join(limits, GROUP).where("away <= limit"))
     # Distances from a core's estimate run large; the median shows by how much.

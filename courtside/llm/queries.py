@@ -20,7 +20,7 @@ from courtside.llm.line_dedup import remove_repeated_blocks
 from courtside.llm.pseudonyms import pseudonymise
 from courtside.llm.quality import judge
 from courtside.llm.repeated_bytes import remove_repeated
-from courtside.llm.sentencepiece_codec import decode_ids, encode_texts
+from courtside.llm.sentencepiece_codec import encode_texts
 from courtside.llm.simhash import near_duplicates
 from courtside.llm.token_count import count_tokens
 from courtside.llm.url_filter import judge_urls
@@ -41,9 +41,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives the text back."""
     docs = read_table(ready(spark), folder, "documents").select("doc_id", "text")
-    model = vocabulary("piece_bpe_32k.model")
-    decoded = decode_ids(encode_texts(docs, model), model)
-    return decoded.select("doc_id", "ids", "n_tokens", "parity", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return encode_texts(docs, vocabulary("piece_bpe_32k.model")).drop("text")
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

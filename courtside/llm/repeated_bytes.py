@@ -26,14 +26,18 @@ BASE = int(RANDOM.integers(0, 2**62)) * 4 + 5
 RUNS = "bucket long, content long, print long, size int, place long"
 
 
-def packed(start: np.ndarray, positions: np.ndarray, again: np.ndarray) -> np.ndarray:
-    """A run's place in one number: start, positions and whether it may repeat itself."""
-    return start.astype(np.int64) << 32 | positions.astype(np.int64) << 1 | again
+#: Lowest bits of a run's place: it may repeat itself; it is known to be repeated.
+AGAIN, KNOWN = 1, 2
+
+
+def packed(start: np.ndarray, positions: np.ndarray, again: np.ndarray | int = 0) -> np.ndarray:
+    """A run's place in one number: start, positions and two marks."""
+    return start.astype(np.int64) << 32 | positions.astype(np.int64) << 2 | again * AGAIN
 
 
 def unpacked(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and positions."""
-    return place >> 32, (place & 0xFFFFFFFF) >> 1
+    return place >> 32, (place & 0xFFFFFFFF) >> 2
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -109,8 +113,8 @@ def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = np.diff(np.append(kinds, len(bucket)))
         group_of_kind = np.searchsorted(groups, kinds, side="right") - 1
         different = np.bincount(group_of_kind, minlength=len(groups))[group_of_kind] > 1
-        repeated = np.flatnonzero(np.repeat(members > 1, members))
-        refine = kinds[different | (place[kinds] & 1 == 1)]
+        repeated = np.flatnonzero(np.repeat(members > 1, members) | (place & KNOWN > 0))
+        refine = kinds[(different | (place[kinds] & AGAIN > 0)) & (place[kinds] & KNOWN == 0)]
         for rows, repeats in ((repeated, True), (refine, False)):
             columns = [longs(key[rows]), ints(size[rows]), longs(place[rows]), pa.array(np.full(len(rows), repeats))]
             yield pa.RecordBatch.from_arrays(columns, ["print", "size", "place", "repeated"])
@@ -127,9 +131,20 @@ def by_text(runs: DataFrame) -> DataFrame:
 
 
 def run_rows(texts: list[tuple[int, int, list[np.ndarray]]]) -> pa.RecordBatch:
-    """The runs of several texts, each given with its hash and size."""
+    """The runs of several texts, each given with its hash and size.
+
+    Of equal runs two are enough to find others. The rest are known to be
+    repeated and go to buckets of their own, so that a very common string
+    doesn't fill one task.
+    """
     counts = [len(runs[0]) for _, _, runs in texts]
     bucket, content, place = (np.concatenate(parts) for parts in zip(*(runs for _, _, runs in texts)))
+    order = np.lexsort((content, bucket))
+    first = group_starts([bucket[order], content[order]])
+    rank = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
+    spare = order[rank > 1]
+    place[spare] |= KNOWN
+    bucket[spare] = mixed(content[spare] + spare.astype(np.uint64))
     key, size = (np.repeat(np.array(values, np.int64), counts) for values in zip(*((k, n) for k, n, _ in texts)))
     return pa.RecordBatch.from_arrays([longs(bucket), longs(content), longs(key), ints(size), longs(place)], ["bucket", "content", "print", "size", "place"])
 
@@ -155,7 +170,7 @@ def single_positions(length: int, text: str, key: str, size: str, places: str):
     def positions_of(text: bytes, places: list[int]) -> list[np.ndarray]:
         start = np.concatenate([np.arange(first, first + count) for first, count in zip(*unpacked(np.array(places, np.int64)))])
         content = Hashes(text).of(start, start + length)
-        return [content, content, packed(start, np.ones(len(start)), np.zeros(len(start), bool))]
+        return [content, content, packed(start, np.ones(len(start)))]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None

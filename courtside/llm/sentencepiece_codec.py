@@ -28,8 +28,11 @@ from courtside.llm.columns import add_fields
 
 MARK = "▁"  # stands for a space inside pieces
 NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
+FIELDS = ["ids", "n_tokens", "parity", "restored"]
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
+#: Texts that are encoded or decoded at a time.
+TOGETHER = 100
 
 
 def merge_order(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -87,7 +90,8 @@ class Codec:
         self.words = re.compile(f"{MARK}+[^{MARK}]*" if self.apart else "(?s).+")
         self.opens = np.array([p.piece.startswith(MARK) for p in spec.pieces])
         self.known: dict[str, bytes] = {}
-        self.differing: set[str] = set()
+        self.differing: set[str] = set()  # words that the two libraries encode differently
+        self.changed: set[str] = set()  # words that decoding doesn't give back
 
     def normalised(self, text: str) -> str:
         """The text as the model sees it, with marks for spaces."""
@@ -101,34 +105,45 @@ class Codec:
         rest = [w for w in words if not w.startswith(MARK) or w.count(MARK) != 1] if self.apart else words
         # Words are joined to longer texts, as both libraries take long over many short ones.
         groups = [plain[i : i + 200] for i in range(0, len(plain), 200)]
-        for group, (ours, theirs) in zip(groups, self.both(["".join(group) for group in groups])):
+        for group, (ours, theirs, same) in zip(groups, self.both(["".join(group) for group in groups])):
             starts = np.flatnonzero(self.opens[theirs])
-            if ours != theirs or len(starts) != len(group):
+            if ours != theirs or not same or len(starts) != len(group):
                 rest += group
                 continue
             ids = np.array(theirs, np.int32)
             self.known.update(zip(group, (part.tobytes() for part in np.split(ids, starts[1:]))))
-        for word, (ours, theirs) in zip(rest, self.both(rest)):
+        for word, (ours, theirs, same) in zip(rest, self.both(rest)):
             self.known[word] = np.array(theirs, np.int32).tobytes()
             if ours != theirs:
                 self.differing.add(word)
+            if not same:
+                self.changed.add(word)
 
-    def both(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Ids of normalised texts by the rebuilt tokenizer and by the original library."""
+    def both(self, texts: list[str]) -> list[tuple[list[int], list[int], bool]]:
+        """Ids of normalised texts by the rebuilt tokenizer and by the original library, and whether decoding gives the text back."""
         rebuilt = self.normalised_only.encode_batch_fast(texts, add_special_tokens=False)
         original = self.original.encode([t[self.prefixed :] for t in texts])
         mark = [self.original.piece_to_id(MARK)]  # which the original library adds to no empty text
-        return [(a.ids, mark if text == MARK else b) for text, a, b in zip(texts, rebuilt, original)]
+        original = [mark if text == MARK else ids for text, ids in zip(texts, original)]
+        decoded = self.decode(original)
+        return [(a.ids, b, text.replace(MARK, " ")[self.prefixed :] == c) for text, a, b, c in zip(texts, rebuilt, original, decoded)]
 
-    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
-        """Ids of each text as 32-bit integers, and whether both libraries agree on all of them."""
+    def encode(self, texts: list[str]) -> list[tuple[bytes, bool, bool]]:
+        """For each text its ids as 32-bit integers, whether both libraries agree on them, and whether they decode to the text."""
         if len(self.known) >= REMEMBERED:
-            self.known.clear()
-            self.differing.clear()
-        cut = [self.words.findall(self.normalised(text)) for text in texts]
+            for words in (self.known, self.differing, self.changed):
+                words.clear()
+        normal = [self.normalised(text) for text in texts]
+        cut = [self.words.findall(text) for text in normal]
         self.learn(list(set(chain.from_iterable(cut)).difference(self.known)))
-        ids = [b"".join(map(self.known.__getitem__, words)) for words in cut]
-        return ids, [self.differing.isdisjoint(words) if self.differing else True for words in cut]
+        return [
+            (
+                b"".join(map(self.known.__getitem__, words)),
+                not self.differing or self.differing.isdisjoint(words),
+                text == whole.replace(MARK, " ")[self.prefixed :] and (not self.changed or self.changed.isdisjoint(words)),
+            )
+            for text, whole, words in zip(texts, normal, cut)
+        ]
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
@@ -141,26 +156,28 @@ def codec(model: bytes) -> Codec:
 
 
 def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
-    """Add ``ids`` (token ids, no begin or end marks), ``n_tokens`` and ``parity`` to each row.
+    """Add ``ids`` (token ids, no begin or end marks), ``n_tokens``, ``parity`` and ``restored`` to each row.
 
     ``parity`` says that the rebuilt tokenizer and the ``sentencepiece``
-    library gave the same ids; where they differ the latter's are returned. A
+    library gave the same ids; where they differ the latter's are returned.
+    ``restored`` says that the ids decode to the very text. A
     null or empty text has no ids. Repeated rows are encoded alike; columns
     named like the new ones give way, all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("ids array<int>, n_tokens long, parity boolean")
+    @F.arrow_udf("ids array<int>, n_tokens long, parity boolean, restored boolean")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(shared.value)
         for batch in batches:
-            ids, parity = own.encode([t or "" for t in batch.to_pylist()])
-            sizes = np.array([len(i) // 4 for i in ids], np.int64)
+            found = [row for i in range(0, len(batch), TOGETHER) for row in own.encode([t or "" for t in batch[i : i + TOGETHER].to_pylist()])]
+            sizes = np.array([len(ids) // 4 for ids, _, _ in found], np.int64)
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-            yield pa.StructArray.from_arrays([lists, pa.array(sizes), pa.array(parity, pa.bool_())], ["ids", "n_tokens", "parity"])
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids for ids, _, _ in found), np.int32)))
+            flags = [pa.array([row[i] for row in found], pa.bool_()) for i in (1, 2)]
+            yield pa.StructArray.from_arrays([lists, pa.array(sizes), *flags], FIELDS)
 
-    return add_fields(docs, encoded(F.col(text)), ["ids", "n_tokens", "parity"])
+    return add_fields(docs, encoded(F.col(text)), FIELDS)
 
 
 def decode_ids(docs: DataFrame, model: bytes, ids: str = "ids", into: str = "decoded") -> DataFrame:
@@ -171,6 +188,7 @@ def decode_ids(docs: DataFrame, model: bytes, ids: str = "ids", into: str = "dec
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(shared.value)
         for batch in batches:
-            yield pa.array(own.decode([i or [] for i in batch.to_pylist()]), pa.string())
+            parts = (batch[i : i + TOGETHER].to_pylist() for i in range(0, len(batch), TOGETHER))
+            yield pa.array([text for part in parts for text in own.decode([i or [] for i in part])], pa.string())
 
     return docs.withColumn(into, decoded(F.col(ids)))
