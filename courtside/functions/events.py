@@ -69,7 +69,17 @@ def value_text(value: Column) -> Column:
 
 def parse_json(text: Column, schema: T.StructType) -> Column:
     """Parse JSON text into a struct of ``schema``; bad fields become null."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    return F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+
+
+def times_as_text(schema: T.StructType) -> T.StructType:
+    """The schema with times read as text, for ``iso_time`` to parse."""
+    return T.StructType([T.StructField(f.name, T.StringType() if f.dataType == T.TimestampType() else f.dataType) for f in schema])
+
+
+def iso_time(text: Column) -> Column:
+    """The instant of an ISO-8601 date and time with offset; anything else, also a time or date alone, is null."""
+    return F.when(text.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)\z"), text.try_cast("timestamp"))
 
 
 def is_json_object(text: Column) -> Column:

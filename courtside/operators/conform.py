@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courtside.functions.events import serve_event_json
 
 # 8-4-4-4-12 hexadecimal digits, either case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # Defaults the commentary table declares for columns a writer leaves out.
 DEFAULT_MODEL_NAME = "llama3.2"

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.functions.events import (
     LAP_FIELD_NAMES,
@@ -18,7 +19,9 @@ from courtside.functions.events import (
     SERVE_FIELD_NAMES,
     SERVE_SCHEMA,
     is_json_object,
+    iso_time,
     parse_json,
+    times_as_text,
     value_text,
 )
 
@@ -34,10 +37,12 @@ def _parse_once(frames: DataFrame, schema, keep_value: bool) -> DataFrame:
     """
     text = value_text(F.col("value"))
     staged = frames.select(*FRAME_COORDINATES, text.alias("value_text"))
-    parsed = F.struct(parse_json(F.col("value_text"), schema).alias("e"), F.col("value_text"))
+    parsed = F.struct(parse_json(F.col("value_text"), times_as_text(schema)).alias("e"), F.col("value_text"))
     extra = [F.col("value_text"), is_json_object(F.col("value_text")).alias("is_object")] if keep_value else []
     return staged.select(*FRAME_COORDINATES, F.inline(F.array(parsed))).select(
-        *FRAME_COORDINATES, "e.*", *extra
+        *FRAME_COORDINATES,
+        *(iso_time(F.col("e")[f.name]).alias(f.name) if f.dataType == T.TimestampType() else F.col("e")[f.name].alias(f.name) for f in schema),
+        *extra,
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from courtside.operators.stats import first_serve_pct, mean_of_tenths
+from courtside.operators.stats import first_serve_pct
 
 
 def ace_leaderboard(events: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def _side_figures(on_side: Column) -> list[Column]:
     return [
         F.count_if(on_side).alias("n"),
         F.count_if(on_side & (F.col("outcome") == F.lit("ace"))).alias("aces"),
-        mean_of_tenths(speed).alias("speed_mean"),
+        F.avg(speed).alias("speed_mean"),
         F.count_if(on_side & (F.col("is_first_serve") == F.lit("true"))).alias("first"),
     ]
 

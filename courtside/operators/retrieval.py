@@ -29,9 +29,8 @@ CONTEXT_DOCUMENTS = 3
 
 # Fixed instruction sent with every prompt.
 SYSTEM_MESSAGE = (
-    "You are a live sports commentator. Using the event data and the context, write exactly one "
-    "specific commentary sentence in the present tense that names the exact number, speed or record. "
-    "Use at most 35 words."
+    "Describe this tennis moment to people watching at home. One sentence of no more than 35 words. "
+    "Say who served and give a figure taken from the event or from the background notes; invent nothing."
 )
 
 EmbedderFactory = Callable[[], Callable]

@@ -16,7 +16,7 @@ from courtside.operators.decode import decode_lap_frames, decode_serve_frames
 from courtside.operators.significance import SIGNIFICANT_COLUMNS
 from courtside.plans.common import load
 from courtside.session import new_location, prepare
-from courtside.sources.tables import KNOWLEDGE_DOCS, LAP_FRAMES, SERVE_FRAMES
+from courtside.sources.tables import KNOWLEDGE_DOCS, LAP_FRAMES, SERVE_FRAMES, table_path
 from courtside.sources.topics import read_topic
 from courtside.streaming.commentary_stream import CommentaryHandler, SelectedEvents, start_significant_stream
 from courtside.streaming.running_state import stream_lap_numbers, stream_running_aces
@@ -27,7 +27,7 @@ DRAIN = {"availableNow": True}
 
 def _topic_dump(spark: SparkSession, tables: str, name: str) -> DataFrame:
     prepare(spark)
-    return read_topic(spark, path=tables, file_glob=f"{name}.parquet", max_files_per_trigger=1)
+    return read_topic(spark, path=table_path(tables, name), max_files_per_trigger=1)
 
 
 def serve_stats_stream(spark: SparkSession, tables: str) -> DataFrame:

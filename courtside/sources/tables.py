@@ -30,20 +30,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that arrives in fewer splits than the cluster has cores.
-
-    A small table stored as one unsplittable file (a single Parquet row group)
-    is read by one task; decoding JSON there would leave the other cores idle.
-    Large tables arrive in many splits and pass through unchanged.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) read the input as it is.
-        return df
-    if splits >= parallelism:
-        return df
-    return df.repartition(parallelism)
+    """Deal the rows out evenly over tasks, for tables kept as one file that a single task would read."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

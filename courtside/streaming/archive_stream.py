@@ -3,9 +3,9 @@
 Each micro-batch writes its rows under (day, batch_id) with dynamic partition
 overwrite, so a retried batch replaces its own files, and the query's
 checkpoint makes a restart continue after the last committed batch. Frames
-read twice (the same partition and offset, e.g. a replayed file) are dropped
-by Spark's streaming deduplication within a watermark on the broker time, so
-its state stays bounded.
+read twice (the same topic, partition and offset, e.g. a replayed file) are
+dropped by Spark's streaming deduplication. It remembers every frame, as frames
+may come any time late; the RocksDB state store keeps that off the heap.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from courtside.operators.conform import (
 from courtside.operators.decode import decode_lap_frames, decode_serve_frames
 from courtside.sources.sinks import layout_by_day
 
-COPY_WINDOW = "1 hour"
 FRAME_ID = ["topic", "partition", "offset"]
 
 
@@ -73,7 +72,7 @@ class ArchiveSinks:
 def start_archive_stream(frames: DataFrame, location: str, checkpoint: str, kind: str = "serve",
                          trigger: dict | None = None):
     """Start archiving a streaming frame DataFrame (``kind`` is ``serve`` or ``lap``)."""
-    once = frames.withWatermark("timestamp", COPY_WINDOW).dropDuplicatesWithinWatermark(FRAME_ID)
+    once = frames.dropDuplicates(FRAME_ID)
     decode = decode_serve_frames(once, keep_point_score=True, keep_value=True) if kind == "serve" else (
         decode_lap_frames(once, keep_value=True)
     )

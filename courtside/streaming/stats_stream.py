@@ -61,14 +61,14 @@ def stream_stats_frame(frames: DataFrame, window: str = WINDOW, slide: str = SLI
 
 
 def _newer(a: Row | None, b: Row | None) -> Row | None:
-    """The snapshot row with the newer window (ties to lower player, then match)."""
+    """The snapshot row with the newer window (ties to lower player, then match); ``b`` where both show the same one."""
     if a is None:
         return b
     if b is None:
         return a
     if a["window_start"] != b["window_start"]:
         return a if a["window_start"] > b["window_start"] else b
-    return a if _name_key(a) <= _name_key(b) else b
+    return a if _name_key(a) < _name_key(b) else b
 
 
 def _name_key(row: Row) -> tuple:

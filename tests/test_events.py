@@ -135,15 +135,9 @@ def test_commentary_rules_strip_and_default(spark):
     assert (kept[0]["commentary_text"], kept[0]["model_name"], kept[0]["rag_docs_used"]) == ("Ace down the T.", "llama3.2", 3)
 
 
-def test_speed_mean_is_exact_for_one_decimal_values(spark):
-    from fractions import Fraction
-
-    from courtside.operators.stats import mean_of_tenths
-
-    grid = [170.3, 180.1, 199.9, 150.7, None, 210.0, 163.3]
-    off = [170.3, 180.25]
-    df = spark.createDataFrame([("g", v) for v in grid] + [("o", v) for v in off], "k string, v double")
-    got = {r["k"]: r["m"] for r in df.groupBy("k").agg(mean_of_tenths(F.col("v")).alias("m")).collect()}
-    values = [Fraction(str(v)) for v in grid if v is not None]
-    assert got["g"] == float(sum(values) / len(values))
-    assert abs(got["o"] - (170.3 + 180.25) / 2) < 1e-12
+def test_speed_mean_is_the_plain_mean_of_known_speeds(spark):
+    speeds = [170.3, 180.1, 199.9, 150.7, None, 210.0, 163.25]
+    events = decode_serve_frames(frames(spark, [serve(n, n, speed_kmh=v) for n, v in enumerate(speeds)]))
+    known = [v for v in speeds if v is not None]
+    means = {r["avg_serve_speed"] for r in serve_stats(events).collect()}
+    assert all(abs(mean - sum(known) / len(known)) < 1e-9 for mean in means) and means
