@@ -27,7 +27,8 @@ DRAIN = {"availableNow": True}
 
 def _topic_dump(spark: SparkSession, tables: str, name: str) -> DataFrame:
     prepare(spark)
-    return read_topic(spark, path=table_path(tables, name), max_files_per_trigger=1)
+    # As a pattern the path may name one file as well as a folder of files.
+    return read_topic(spark, path=table_path(tables, name) + "*", max_files_per_trigger=1)
 
 
 def serve_stats_stream(spark: SparkSession, tables: str) -> DataFrame:
