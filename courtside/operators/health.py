@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from courtside.operators.revisions import floor_to_seconds
 
 HEARTBEAT_COLUMNS = ["component", "time", "status", "message_count", "notes"]
 
@@ -57,6 +60,16 @@ def health_severity(latest: DataFrame) -> DataFrame:
     return latest.select("component", "status", severity.alias("severity"))
 
 
+def health_history(heartbeats: DataFrame) -> DataFrame:
+    """Per component and hour, the heartbeats in each status and their share of all in that hour."""
+    beats = heartbeats.groupBy("component", floor_to_seconds(F.col("time"), 3600).alias("hour"), "status").agg(
+        F.count(F.lit(1)).alias("beats")
+    )
+    # Rows are statuses by now, so a component's hour is small however often it beats.
+    every = F.sum("beats").over(Window.partitionBy("component", "hour"))
+    return beats.withColumn("share", F.col("beats") / every)
+
+
 def request_counts(requests: DataFrame) -> DataFrame:
     """Requests per (method, route); socket connections are the ``/ws/live`` rows."""
     return requests.groupBy("method", "endpoint").agg(F.count(F.lit(1)).alias("requests"))

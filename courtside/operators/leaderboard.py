@@ -89,3 +89,36 @@ def compare_players(events: DataFrame) -> DataFrame:
         F.col("s.other.avg_serve_speed").alias("opponent_avg_serve_speed"),
         F.col("s.other.first_serve_pct").alias("opponent_first_serve_pct"),
     )
+
+
+def compare_drivers(laps: DataFrame) -> DataFrame:
+    """Each driver's lap figures in a race beside those of the driver who got furthest.
+
+    ``laps`` are valid laps with ``partition`` and ``offset``; of several
+    deliveries of one lap the first counts. Drivers level on laps are placed by
+    who got there first, then by name.
+    """
+    lap = F.struct("race_id", "driver", "lap", "lap_time_seconds", "time")
+    once = laps.groupBy("event_id").agg(F.min_by(lap, F.struct("partition", "offset")).alias("l")).select("l.*")
+    own = once.groupBy("race_id", "driver").agg(
+        F.max("lap").alias("last_lap"),
+        F.avg("lap_time_seconds").alias("mean_lap_seconds"),
+        F.min("lap_time_seconds").alias("best_lap_seconds"),
+        F.min(F.struct(-F.col("lap").cast("long"), "time")).alias("reached"),
+    )
+    leaders = own.groupBy("race_id").agg(
+        F.min_by(
+            F.struct("driver", "last_lap", "mean_lap_seconds", "best_lap_seconds"), F.struct("reached", "driver")
+        ).alias("first")
+    )
+    return own.join(leaders, "race_id").select(
+        "race_id",
+        "driver",
+        "last_lap",
+        "mean_lap_seconds",
+        "best_lap_seconds",
+        F.col("first.driver").alias("leader"),
+        F.col("first.last_lap").alias("leader_last_lap"),
+        F.col("first.mean_lap_seconds").alias("leader_mean_lap_seconds"),
+        F.col("first.best_lap_seconds").alias("leader_best_lap_seconds"),
+    )

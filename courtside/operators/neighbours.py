@@ -37,8 +37,12 @@ from pyspark.sql.window import Window
 
 from courtside.session import ship_package
 
-QUERY_BLOCK_ROWS = 1024
+QUERY_BLOCK_ROWS = 8192
 DOC_CHUNK_ROWS = 8192
+#: Queries of a cell whose distances are held at a time.
+TILE_ROWS = 512
+#: How often a random plane leaves a vector and its nearest neighbours on one side, at the least.
+SAME_SIDE = 0.67
 
 _CANDIDATE_SCHEMA = T.StructType(
     [
@@ -65,9 +69,13 @@ def _cell_top_k(k: int, exclude_self: bool):
         d = d.sort_values("doc_id", kind="stable")
         qv = np.stack([np.asarray(v, dtype=np.float64) for v in q["qvec"]])
         dv = np.stack([np.asarray(v, dtype=np.float64) for v in d["dvec"]])
-        dist = squared_distances(qv, dv)
         doc_ids = d["doc_id"].to_numpy(dtype=np.int64)
         qids = q["qid"].to_numpy(dtype=object)
+        tiles = range(0, len(qids), TILE_ROWS)
+        return pd.concat([best(qids[i : i + TILE_ROWS], qv[i : i + TILE_ROWS], doc_ids, dv) for i in tiles])
+
+    def best(qids: np.ndarray, qv: np.ndarray, doc_ids: np.ndarray, dv: np.ndarray) -> pd.DataFrame:
+        dist = squared_distances(qv, dv)
         if exclude_self:
             own = np.array([int(x) for x in qids], dtype=np.int64)
             dist = np.where(own[:, None] == doc_ids[None, :], np.inf, dist)
@@ -98,20 +106,20 @@ def _grid_candidates(
     """k candidates per (query, bucket, chunk): queries ``bucket, qid, qvec``; docs ``bucket, doc_id, dvec``."""
     q_sizes = queries.groupBy("bucket").agg(F.count(F.lit(1)).alias("nq"))
     d_sizes = docs.groupBy("bucket").agg(F.count(F.lit(1)).alias("nd"))
-    # One row per bucket: the grid shape of each bucket.
-    shape = q_sizes.join(d_sizes, "bucket").select(
+    # One row per bucket, so its size is bounded by the number of buckets and it can be broadcast.
+    shape = q_sizes.join(F.broadcast(d_sizes), "bucket").select(
         "bucket",
         F.greatest(F.lit(1), F.ceil(F.col("nq") / F.lit(query_block_rows))).cast("int").alias("blocks"),
         F.greatest(F.lit(1), F.ceil(F.col("nd") / F.lit(doc_chunk_rows))).cast("int").alias("chunks"),
     )
     q_cells = (
-        queries.join(shape, "bucket")
+        queries.join(F.broadcast(shape), "bucket")
         .withColumn("block", F.pmod(F.xxhash64("qid"), F.col("blocks")).cast("int"))
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .select("bucket", "block", "chunk", "qid", "qvec")
     )
     d_cells = (
-        docs.join(shape, "bucket")
+        docs.join(F.broadcast(shape), "bucket")
         .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("bucket", "block", "chunk", "doc_id", "dvec")
@@ -151,6 +159,14 @@ def nearest(
     return _best_k(candidates, k).select("qid", "rank", "doc_id", "distance")
 
 
+def tables_needed(bits: int, recall: float = 0.95) -> int:
+    """Hash tables with which near vectors share a bucket in at least one, as often as ``recall`` asks.
+
+    More planes make buckets smaller and a shared one rarer, which more tables make up for.
+    """
+    return max(12, math.ceil(math.log(1 - recall) / math.log(1 - SAME_SIDE**bits)))
+
+
 def _hyperplanes(dims: int, tables: int, bits: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((tables, bits, dims))
 
@@ -180,7 +196,7 @@ def approximate_nearest(
     docs: DataFrame,
     k: int = 3,
     dims: int = 32,
-    tables: int = 12,
+    tables: int | None = None,
     bits: int | None = None,
     seed: int = 7,
     query_block_rows: int = QUERY_BLOCK_ROWS,
@@ -189,15 +205,17 @@ def approximate_nearest(
 ) -> DataFrame:
     """k near documents per query from random-hyperplane buckets; exact fallback when too few are found.
 
-    ``bits`` (planes per table) defaults to the corpus size over
-    ``docs_per_bucket``, so a query's candidates stay near ``tables x
-    docs_per_bucket`` documents however large the corpus grows.
+    ``bits`` (planes per table, at most 10 by default) follows the corpus size
+    over ``docs_per_bucket``, and ``tables`` follows ``bits``, so that smaller
+    buckets lose no accuracy. A query is compared with a falling share of the
+    corpus: half of it at 6 planes, a sixth at 10.
     """
     ship_package(queries.sparkSession)
     # One number: the corpus size sizes the buckets and the fallback.
     corpus = docs.count()
     if bits is None:
-        bits = int(min(16, max(3, math.ceil(math.log2(max(corpus, 1) / docs_per_bucket)))))
+        bits = int(min(10, max(3, math.ceil(math.log2(max(corpus, 1) / docs_per_bucket)))))
+    tables = tables or tables_needed(bits)
     planes = _hyperplanes(dims, tables, bits, seed)
     q = queries.select("qid", "qvec", _sign_codes("qvec", planes).alias("table", "code")).select(
         (F.col("table") * F.lit(1 << bits) + F.col("code")).alias("bucket"), "qid", "qvec"

@@ -45,6 +45,11 @@ def health_severity(spark: SparkSession, tables: str) -> DataFrame:
     return health.health_severity(health.latest_health(load(spark, tables, HEARTBEATS)))
 
 
+def health_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly share of each status per component."""
+    return health.health_history(load(spark, tables, HEARTBEATS))
+
+
 def request_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Requests per method and route."""
     return health.request_counts(load(spark, tables, API_REQUESTS))

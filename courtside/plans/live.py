@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.functions.models import TemplateGenerator, template_generator
 from courtside.operators.decode import decode_lap_frames, decode_serve_frames
+from courtside.operators.revisions import stored_history
 from courtside.operators.significance import SIGNIFICANT_COLUMNS
 from courtside.plans.common import load
 from courtside.session import new_location, prepare
 from courtside.sources.tables import KNOWLEDGE_DOCS, LAP_FRAMES, SERVE_FRAMES, table_path
 from courtside.sources.topics import read_topic
+from courtside.streaming.archive_stream import archived_rows, start_archive_stream
 from courtside.streaming.commentary_stream import CommentaryHandler, SelectedEvents, start_significant_stream
 from courtside.streaming.running_state import stream_lap_numbers, stream_running_aces
-from courtside.streaming.stats_stream import emitted_windows, start_stats_stream
+from courtside.streaming.stats_stream import emitted_windows, start_stats_stream, stored_revisions
 
 DRAIN = {"availableNow": True}
 
@@ -31,14 +33,39 @@ def _topic_dump(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_topic(spark, path=table_path(tables, name) + "*", max_files_per_trigger=1)
 
 
+def _drained_stats(spark: SparkSession, tables: str, name: str) -> str:
+    """Run the stats job over the whole tennis topic; returns the folder of its sinks."""
+    location = new_location(spark, name)
+    frames = _topic_dump(spark, tables, SERVE_FRAMES)
+    start_stats_stream(frames, f"{location}/out", f"{location}/checkpoint", DRAIN, name).awaitTermination()
+    return f"{location}/out"
+
+
 def serve_stats_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The live stats job over the tennis topic: last emitted revision of every window."""
-    location = new_location(spark, "serve_stats_stream")
-    query = start_stats_stream(
-        _topic_dump(spark, tables, SERVE_FRAMES), f"{location}/out", f"{location}/checkpoint", DRAIN
-    )
-    query.awaitTermination()
-    return emitted_windows(spark, f"{location}/out")
+    return emitted_windows(spark, _drained_stats(spark, tables, "serve_stats_stream"))
+
+
+def chart_history_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The live chart: the stats job's stored table, read back as five-second history."""
+    return stored_history(stored_revisions(spark, _drained_stats(spark, tables, "chart_history_stream")))
+
+
+def _archive(spark: SparkSession, tables: str, topic: str, kind: str) -> DataFrame:
+    location = new_location(spark, f"{kind}_archive_stream")
+    frames = _topic_dump(spark, tables, topic)
+    start_archive_stream(frames, f"{location}/out", f"{location}/checkpoint", kind, DRAIN).awaitTermination()
+    return archived_rows(spark, f"{location}/out")
+
+
+def serve_archive_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw tennis event table as a stream keeps it: every valid frame once, however late it comes."""
+    return _archive(spark, tables, SERVE_FRAMES, "serve")
+
+
+def lap_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The lap table as a stream keeps it: every valid frame once, however late it comes."""
+    return _archive(spark, tables, LAP_FRAMES, "lap")
 
 
 def significant_serves_stream(spark: SparkSession, tables: str) -> DataFrame:

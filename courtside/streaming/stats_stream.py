@@ -2,7 +2,7 @@
 
 Each micro-batch's changed windows (update mode) go, in this order, to:
 
-1. the stats table, with ``window_start``, ``window_end`` and ``batch_id``,
+1. the stats table, in the columns that history, compaction and snapshots read,
    partitioned by (day, batch_id) and written with dynamic partition
    overwrite, so a retried batch replaces its own rows instead of adding more;
 2. the publication log: the snapshot of the newest window seen so far (never
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.operators.decode import decode_serve_frames
-from courtside.operators.revisions import snapshot_shape
-from courtside.operators.stats import SLIDE, WATERMARK, WINDOW, serve_stats
+from courtside.operators.revisions import STATS_COLUMNS, snapshot_shape
+from courtside.operators.stats import SLIDE, WATERMARK, WINDOW, serve_stats_with_momentum
 from courtside.sources.sinks import with_day
 
 STATS_CHANNEL = "stats_updated"
@@ -41,7 +41,7 @@ _CANDIDATE = T.StructType(
     ]
 )
 
-# Stats columns as the job writes them (counts are the aggregate's BIGINT).
+# The serve figures of a window.
 STREAM_STATS_COLUMNS = [
     "window_start",
     "window_end",
@@ -57,7 +57,7 @@ STREAM_STATS_COLUMNS = [
 
 def stream_stats_frame(frames: DataFrame, window: str = WINDOW, slide: str = SLIDE, watermark: str = WATERMARK) -> DataFrame:
     """Decoded frames aggregated into sliding windows with a watermark (streaming or batch input)."""
-    return serve_stats(decode_serve_frames(frames), window, slide, watermark)
+    return serve_stats_with_momentum(decode_serve_frames(frames), window, slide, watermark=watermark)
 
 
 def _newer(a: Row | None, b: Row | None) -> Row | None:
@@ -106,7 +106,7 @@ class StatsSinks:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*STREAM_STATS_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*STATS_COLUMNS)
         # Cached first, so the stateful batch runs once for all sinks.
         rows.persist()
         try:
@@ -176,7 +176,16 @@ def emitted_windows(spark: SparkSession, location: str) -> DataFrame:
     last = stored.groupBy("window_start", "player", "match_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in STREAM_STATS_COLUMNS]), F.col("batch_id")).alias("r")
     )
-    return last.select(*[F.col(f"r.{c}").alias(c) for c in STREAM_STATS_COLUMNS])
+    counts = ("ace_count", "total_serves", "first_serves")
+    return last.select(
+        *[F.col(f"r.{c}").cast("long").alias(c) if c in counts else F.col(f"r.{c}") for c in STREAM_STATS_COLUMNS]
+    )
+
+
+def stored_revisions(spark: SparkSession, location: str) -> DataFrame:
+    """The job's stats table: every stored revision of the windows that have a player and a match."""
+    stored = spark.read.parquet(f"{location}/stats").select(*STATS_COLUMNS)
+    return stored.where("player is not null and match_id is not null")
 
 
 def read_snapshot(spark: SparkSession, location: str) -> DataFrame:

@@ -75,3 +75,32 @@ def test_keyed_state_streams_equal_batch_on_one_batch(spark, data_dir):
     streamed = sorted(map(tuple, live.lap_numbers_stream(spark, tables).select(*cols).collect()))
     batch = sorted(map(tuple, telemetry.lap_numbers(spark, tables).select(*cols).collect()))
     assert streamed == batch
+
+
+def test_archive_streams_hold_the_batch_archives(spark, data_dir):
+    for scale in ("sf0.001", "odd"):
+        tables = _tables(data_dir, scale)
+        for streamed, batch in (
+            (live.serve_archive_stream, tennis.serve_archive),
+            (live.lap_ingest_stream, telemetry.lap_ingest),
+        ):
+            got, want = streamed(spark, tables), batch(spark, tables)
+            assert got.columns == want.columns
+            assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_chart_history_of_the_streamed_table(spark, data_dir):
+    tables = _tables(data_dir, "sf0.001")
+    got = {(r["bucket"], r["player"]): r for r in live.chart_history_stream(spark, tables).collect()}
+    speeds, aces = {}, {}
+    for r in tennis.serve_stats(spark, tables).where("player is not null and match_id is not null").collect():
+        key = (r["window_start"], r["player"])
+        speeds.setdefault(key, []).extend([] if r["avg_serve_speed"] is None else [r["avg_serve_speed"]])
+        aces[key] = aces.get(key, 0) + r["ace_count"]
+    assert got and set(got) == set(aces)
+    for key, row in got.items():
+        assert row["aces"] == aces[key]
+        if speeds[key]:
+            assert abs(row["avg_speed"] - np.mean(speeds[key])) < 1e-9
+        else:
+            assert row["avg_speed"] is None

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from courtside.functions.embedding import HashingEmbedder, hashing_embedding
-from courtside.operators.neighbours import approximate_nearest, nearest
+from courtside.operators.neighbours import approximate_nearest, nearest, squared_distances
 from courtside.operators.sequence import Measures, ordered_scan
 
 
@@ -123,3 +123,40 @@ def test_approximate_neighbours_recall(spark):
     assert all(len(found[f"q{i}"]) == 3 for i in range(len(q)))
     hits = sum(len(found[f"q{i}"] & set(want[i])) for i in range(len(q)))
     assert hits / (3 * len(q)) >= 0.9
+
+
+@pytest.mark.parametrize("bits", [8, 10])
+def test_small_buckets_keep_recall(spark, bits):
+    rng = np.random.default_rng(6)
+    centres = rng.standard_normal((200, 32))
+    d = np.repeat(centres, 10, axis=0) + 0.9 * rng.standard_normal((2000, 32))
+    q = centres[:50] + 0.9 * rng.standard_normal((50, 32))
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(d)], "doc_id long, dvec array<double>")
+    queries = spark.createDataFrame([(str(i), v.tolist()) for i, v in enumerate(q)], "qid string, qvec array<double>")
+    got = {(int(r["qid"]), r["doc_id"]) for r in approximate_nearest(queries, docs, 3, bits=bits).collect()}
+    nearest_three = np.argsort(squared_distances(q, d), axis=1)[:, :3]
+    want = {(i, int(doc)) for i, row in enumerate(nearest_three) for doc in row}
+    assert len(got & want) / len(want) >= 0.9
+
+
+def test_no_cartesian_product_without_broadcast_threshold(spark):
+    vectors = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "doc_id long, dvec array<double>")
+    queries = vectors.selectExpr("string(doc_id) qid", "dvec qvec")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = nearest(queries, vectors, 1)._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "CartesianProduct" not in plan
+
+
+def test_hot_key_positions_without_exchange_reuse(spark):
+    rows = spark.range(400_000).selectExpr("'hot' k", "id % 1000 t", "id")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = ordered_scan(rows, ["k"], ["t"], Measures(position="pos"), 16)
+        low, high, distinct = got.agg(F.min("pos"), F.max("pos"), F.count_distinct("pos")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert (low, high, distinct) == (1, 400_000, 400_000)
