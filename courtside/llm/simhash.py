@@ -137,6 +137,19 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     return rows.repartition("key").sortWithinPartitions("key").mapInArrow(linked_in_groups(distance), "a long, b long")
 
 
+def with_components(marked: DataFrame, distance: int) -> DataFrame:
+    """Add ``component`` and ``component_id`` to rows with ``doc_id`` and ``fingerprint``.
+
+    The first is some fingerprint of the component, the second its smallest id.
+    """
+    classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
+    found = smallest_reachable(near_links(classes.select("fingerprint"), distance))
+    members = classes.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = members.withColumn("component", F.coalesce("component", "fingerprint"))
+    smallest = members.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    return marked.join(members.select("fingerprint", "component").join(smallest, "component"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int, distance: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's id, ``fingerprint`` and ``component_id``, the smallest id that links lead to.
 
@@ -147,21 +160,21 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int, doc_id: str =
     """
     marked = add_fingerprint(docs.select(quoted(doc_id).alias("doc_id"), quoted(text).alias("text")), shingle)
     marked = stored(marked.select("doc_id", "fingerprint"), "fingerprints")
-    classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
-    found = smallest_reachable(near_links(classes.select("fingerprint"), distance))
-    members = classes.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    members = members.withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = members.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = members.select("fingerprint", "component").join(smallest, "component").drop("component")
-    return marked.join(named, "fingerprint").select(F.col("doc_id").alias(doc_id), "fingerprint", "component_id")
+    return with_components(marked, distance).select(F.col("doc_id").alias(doc_id), "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int, distance: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each component, the one with the smallest id.
 
-    Of repeated rows with that id one stays. A component whose ids are all
-    null keeps one row as well.
+    Rows with one id and different texts are different documents: each counts
+    in its own component, and of those in one component a single one stays, as
+    does one of exactly repeated rows. A null id comes after all others.
     """
-    found = near_duplicates(docs, shingle, distance, doc_id, text)
-    kept = found.where(quoted(doc_id).eqNullSafe(F.col("component_id"))).select(F.col("component_id").alias(unused_name(docs, "kept"))).distinct()
-    return docs.join(kept, quoted(doc_id).eqNullSafe(F.col(kept.columns[0])), "left_semi").dropDuplicates([doc_id])
+    hashed = F.xxhash64(quoted(text))
+    marked = add_fingerprint(docs.select(quoted(doc_id).alias("doc_id"), quoted(text).alias("text"), hashed.alias("print")), shingle)
+    marked = stored(marked.select("doc_id", "print", "fingerprint"), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "print")
+    first = with_components(marked, distance).groupBy("component").agg(F.min(order).alias("first"))
+    key = unused_name(docs, "kept")
+    keyed = docs.withColumn(key, F.struct(quoted(doc_id).isNull().alias("unnamed"), quoted(doc_id).alias("doc_id"), hashed.alias("print")))
+    return keyed.join(first.select(F.col("first").alias(key)), key, "left_semi").dropDuplicates([key]).drop(key)

@@ -74,6 +74,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0), 4, 4).isEmpty()
 
 
+def test_documents_of_one_id_count_each_in_their_own_component(spark):
+    rows = [(1, "one text of its own with enough words"), (5, "one text of its own with enough words"), (5, "something else that nobody has written before"), (None, "no id here but words all the same"), (None, "no id here but words all the same")]
+    docs = ready(spark).createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in keep_one_of_each(docs, 4, 4).collect()} == {rows[0], rows[2], rows[3]}
+    assert keep_one_of_each(docs, 4, 4).count() == 3
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = smallest_reachable(ready(spark).createDataFrame(links, "a long, b long"))
