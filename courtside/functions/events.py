@@ -83,8 +83,31 @@ def iso_time(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is a well-formed JSON object (not an array, scalar or broken text)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one well-formed JSON object: no array, scalar or broken text, and nothing after it."""
+    # As the only member of an array, the object can't be followed by anything unnoticed.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return text.rlike(r"\A\s*+\{") & F.coalesce(alone, F.lit(False))
+
+
+def text_fields(schema: T.StructType) -> list[str]:
+    """Names of the fields that hold text."""
+    return [f.name for f in schema if f.dataType == T.StringType()]
+
+
+def kinds_of_text_fields(text: Column, schema: T.StructType) -> Column:
+    """The JSON values of the text fields, each with its type, or null where none can be a number, object or array.
+
+    Parsing reads those as text, too. They are rare, so a pattern first tells
+    whether a text field may hold one.
+    """
+    names = text_fields(schema)
+    typed = T.StructType([T.StructField(name, T.VariantType()) for name in names])
+    return F.when(text.rlike(rf'"(?:{"|".join(names)})"\s*:\s*[-0-9\[{{]'), F.from_json(text, typed))
+
+
+def only_text(value: Column, kind: Column) -> Column:
+    """The value unless its kind is known and neither a string nor a boolean."""
+    return F.when(kind.isNull() | F.schema_of_variant(kind).isin("STRING", "BOOLEAN"), value)
 
 
 def iso_utc(ts: Column) -> Column:

@@ -183,12 +183,16 @@ def strip_outer_whitespace(c: Column) -> Column:
     return F.regexp_replace(c, r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
 
 
+def commentary_is_valid(time: str = "timestamp") -> Column:
+    """Whether the commentary table accepts a row whose time is in the column ``time``."""
+    has_text = F.length(strip_outer_whitespace(F.col("commentary_text"))) > 0
+    return F.coalesce(F.col(time).isNotNull() & has_text & is_uuid(F.col("event_id")), F.lit(False))
+
+
 def conform_commentary(rows: DataFrame) -> DataFrame:
     """Commentary rows the table accepts, with outer white space stripped and defaults filled."""
     text = strip_outer_whitespace(F.col("commentary_text"))
-    valid = F.col("timestamp").isNotNull() & F.col("commentary_text").isNotNull() & (F.length(text) > 0)
-    valid = valid & is_uuid(F.col("event_id"))
-    return rows.filter(valid).select(
+    return rows.filter(commentary_is_valid()).select(
         "timestamp",
         "event_id",
         text.alias("commentary_text"),

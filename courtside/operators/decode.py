@@ -20,7 +20,10 @@ from courtside.functions.events import (
     SERVE_SCHEMA,
     is_json_object,
     iso_time,
+    kinds_of_text_fields,
+    only_text,
     parse_json,
+    text_fields,
     times_as_text,
     value_text,
 )
@@ -37,13 +40,23 @@ def _parse_once(frames: DataFrame, schema, keep_value: bool) -> DataFrame:
     """
     text = value_text(F.col("value"))
     staged = frames.select(*FRAME_COORDINATES, text.alias("value_text"))
-    parsed = F.struct(parse_json(F.col("value_text"), times_as_text(schema)).alias("e"), F.col("value_text"))
-    extra = [F.col("value_text"), is_json_object(F.col("value_text")).alias("is_object")] if keep_value else []
-    return staged.select(*FRAME_COORDINATES, F.inline(F.array(parsed))).select(
-        *FRAME_COORDINATES,
-        *(iso_time(F.col("e")[f.name]).alias(f.name) if f.dataType == T.TimestampType() else F.col("e")[f.name].alias(f.name) for f in schema),
-        *extra,
+    parsed = F.struct(
+        F.when(is_json_object(F.col("value_text")), parse_json(F.col("value_text"), times_as_text(schema))).alias("e"),
+        kinds_of_text_fields(F.col("value_text"), schema).alias("kinds"),
+        F.col("value_text"),
     )
+    texts = text_fields(schema)
+
+    def field(f: T.StructField):
+        value = F.col("e")[f.name]
+        if f.dataType == T.TimestampType():
+            value = iso_time(value)
+        elif f.name in texts:
+            value = only_text(value, F.col("kinds")[f.name])
+        return value.alias(f.name)
+
+    extra = [F.col("value_text"), F.col("e").isNotNull().alias("is_object")] if keep_value else []
+    return staged.select(*FRAME_COORDINATES, F.inline(F.array(parsed))).select(*FRAME_COORDINATES, *map(field, schema), *extra)
 
 
 def decode_serve_frames(frames: DataFrame, keep_point_score: bool = False, keep_value: bool = False) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.events import iso_utc
 from courtside.operators.commentary import COMMENTARY_CHANNEL
+from courtside.operators.conform import commentary_is_valid, conform_commentary
 from courtside.operators.decode import decode_serve_frames
 from courtside.operators.retrieval import build_prompts, context_for_queries, embed_documents, generate_text
 from courtside.operators.significance import SIGNIFICANT_COLUMNS, is_significant, retrieval_query
@@ -94,7 +95,7 @@ class CommentaryHandler:
                 "model_name",
                 "rag_docs_used",
             )
-            _write_batch(rows, self.commentary_location, batch_id)
+            _write_batch(conform_commentary(rows), self.commentary_location, batch_id)
             payload = F.to_json(
                 F.struct(
                     F.lit("commentary").alias("type"),
@@ -104,7 +105,8 @@ class CommentaryHandler:
                 ),
                 {"ignoreNullFields": "false"},
             )
-            notices = generated.select(F.lit(COMMENTARY_CHANNEL).alias("channel"), payload.alias("payload"))
+            # Only stored sentences are announced.
+            notices = generated.filter(commentary_is_valid("written_at")).select(F.lit(COMMENTARY_CHANNEL).alias("channel"), payload.alias("payload"))
             _write_batch(notices, self.notification_location, batch_id)
         finally:
             generated.unpersist()

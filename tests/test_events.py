@@ -28,6 +28,23 @@ def test_bad_fields_are_nulled_alone(spark):
     assert rows[3]["is_first_serve"] is None
 
 
+def test_text_fields_take_strings_and_booleans_only(spark):
+    whole = json.dumps(serve(0, 1))
+    values = [
+        serve(0, 1, player=5, opponent={"name": "B"}, tournament=["Open"], is_first_serve=True, outcome='said "player": 7'),
+        whole + " and more",
+        whole + whole,
+        "[" + whole + "]",
+        serve(4, 5, extra={"player": 5}),
+    ]
+    rows = decode_serve_frames(frames(spark, values)).orderBy("offset").collect()
+    assert [rows[0][name] for name in ("player", "opponent", "tournament")] == [None, None, None]
+    assert (rows[0].is_first_serve, rows[0].outcome, rows[0].match_id) == ("true", 'said "player": 7', "match-a")
+    assert all(row[name] is None for row in rows[1:4] for name in SERVE_FIELD_NAMES)
+    assert rows[4].player == "A"
+    assert {r.offset for r in rejected_serves(decode_serve_frames(frames(spark, values), keep_point_score=True, keep_value=True)).collect()} >= {1, 2, 3}
+
+
 def test_lap_drs_text_is_not_a_boolean(spark):
     laps = [
         {"event_id": event_id(1), "timestamp": "2025-03-10T12:00:00+00:00", "race_id": "r", "circuit": "c",

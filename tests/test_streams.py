@@ -9,10 +9,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from courtside.operators.decode import decode_serve_frames
-from courtside.operators.significance import significant_serves
+from courtside.operators.significance import is_significant, significant_serves
 from courtside.operators.stats import serve_stats
 from courtside.sources.topics import read_topic
-from courtside.streaming.commentary_stream import SelectedEvents, start_significant_stream
+from courtside.streaming.commentary_stream import CommentaryHandler, SelectedEvents, start_significant_stream
 from courtside.streaming.stats_stream import emitted_windows, start_stats_stream
 from tests.frames import BASE, frames, serve
 
@@ -129,3 +129,15 @@ def test_archive_stream_stores_each_frame_once_across_restarts(spark, data_dir):
     quarantined = spark.read.parquet(os.path.join(run, "archive", "quarantine"))
     frames_total = spark.read.parquet(os.path.join(tables, "serve_frames.parquet")).dropDuplicates(["partition", "offset"]).count()
     assert stored.count() + quarantined.count() == frames_total
+
+
+def test_commentary_is_stored_and_announced_by_the_table_rules(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "Aces win matches."), (2, "Clay is slow."), (3, "Rain stops play.")], "doc_id long, text string")
+    fast = [serve(0, 1, outcome="ace", speed_kmh=240.0, ace_count=10), serve(1, 2, outcome="ace", speed_kmh=240.0, ace_count=10, event_id="no uuid")]
+    batch = decode_serve_frames(frames(spark, fast)).filter(is_significant())
+    assert batch.count() == 2
+    handler = CommentaryHandler(docs, lambda: lambda prompts: ["  What a serve!\n"] * len(prompts), "made-up-model", f"{tmp_path}/lines", f"{tmp_path}/notices")
+    handler(batch, 0)
+    stored = spark.read.parquet(f"{tmp_path}/lines").collect()
+    assert [(r.event_id, r.commentary_text, r.rag_docs_used) for r in stored] == [(fast[0]["event_id"], "What a serve!", 3)]
+    assert spark.read.parquet(f"{tmp_path}/notices").count() == 1
