@@ -1,18 +1,22 @@
 """Removal of line blocks that an earlier document has too.
 
-Every line that several documents share points from each of them to the first
-one that has it. That finds all overlapping documents with no more pairs than
-there are shared lines, however common a line is. Each pair is aligned like a
-patience diff, on lines that occur once, and the aligned blocks are deleted from
-the later document.
+From each line, the shortest runs of lines that are long enough to count are
+taken forwards and backwards. Together they cover every block that counts. Every
+run that several documents share points from each of them to the first one that
+has it, so no block is missed, with no more pairs than there are shared runs,
+however common a run is. Each pair is aligned like a patience diff, on lines that
+occur once, and the common blocks are deleted from the later document.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,20 +32,30 @@ def longest_rising(places: list[int]) -> list[int]:
         k = bisect_left(tops, place)
         before[i] = ends[k - 1] if k else -1
         tops[k : k + 1], ends[k : k + 1] = [place], [i]
-    chain = []
+    rising = []
     i = ends[-1] if ends else -1
     while i >= 0:
-        chain.append(i)
+        rising.append(i)
         i = before[i]
-    return chain[::-1]
+    return rising[::-1]
 
 
-def common_places(earlier: list[int], later: list[int], words: list[int], least_words: int) -> list[int]:
+def shortest_runs(words: list[int], least_words: int) -> set[tuple[int, int]]:
+    """Start and end of the shortest runs of lines, from each line forwards and backwards, with at least so many words."""
+    before = [0, *accumulate(words)]
+    forwards = ((i, bisect_left(before, before[i] + least_words, i + 1)) for i in range(len(words)))
+    backwards = ((bisect_right(before, before[i] - least_words, 0, i) - 1, i) for i in range(1, len(before)))
+    return {(start, end) for start, end in chain(forwards, backwards) if start >= 0 and end < len(before)}
+
+
+def common_places(earlier: list[int], earlier_words: list[int], later: list[int], words: list[int], least_words: int) -> list[int]:
     """Places of the later document's lines in common blocks of at least so many words.
 
     Lines that occur once in both anchor the alignment, which grows from them
     over equal neighbours. Lines not aligned then, because they were moved or
     repeated, are aligned again among themselves until no common line is left.
+    Where repeated lines were aligned apart from their block, its runs are looked
+    up in the earlier document.
     """
     first = {line: i for i, line in reversed(list(enumerate(earlier)))}
     once = {line for line, n in Counter(earlier).items() if n == 1}
@@ -59,27 +73,45 @@ def common_places(earlier: list[int], later: list[int], words: list[int], least_
                     matched[j] = i
                     j, i = j + step, i + step
         rest = [j for j in rest if j not in matched]
-    found: list[int] = []
+    found: set[int] = set()
     block: list[int] = []
     for j in [*sorted(matched), None]:
         if block and (j is None or j != block[-1] + 1 or matched[j] != matched[block[-1]] + 1):
-            found += block if sum(words[b] for b in block) >= least_words else []
+            found.update(block if sum(words[b] for b in block) >= least_words else [])
             block = []
         block.append(j)
-    return found
+    torn = [run for run in shortest_runs(words, least_words) if all(j in matched for j in range(*run)) and not found.issuperset(range(*run))]
+    if torn:
+        there = {tuple(earlier[slice(*run)]) for run in shortest_runs(earlier_words, least_words)}
+        found.update(j for run in torn if tuple(later[slice(*run)]) in there for j in range(*run))
+    return sorted(found)
 
 
 def alignment(least_words: int):
     """The function that aligns the line hashes of an earlier and a later document."""
 
     @F.arrow_udf("array<int>")
-    def aligned(earlier: pa.Array, later: pa.Array, words: pa.Array) -> pa.Array:
-        rows = zip(earlier.to_pylist(), later.to_pylist(), words.to_pylist())
+    def aligned(earlier: pa.Array, earlier_words: pa.Array, later: pa.Array, words: pa.Array) -> pa.Array:
+        rows = zip(*(c.to_pylist() for c in (earlier, earlier_words, later, words)))
         return pa.array([common_places(*row, least_words) for row in rows], pa.list_(pa.int32()))
 
     return aligned
 
 
+def run_hashes(least_words: int):
+    """The function that hashes the shortest runs of a document's lines."""
+
+    @F.arrow_udf("array<long>")
+    def hashed(lines: pa.Array, words: pa.Array) -> pa.Array:
+        found = []
+        for hashes, counts in zip(lines.to_pylist(), words.to_pylist()):
+            data = np.array(hashes, np.int64).tobytes()
+            found.append(list({xxhash.xxh64_intdigest(data[8 * start : 8 * end]) - 2**63 for start, end in shortest_runs(counts, least_words)}))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return hashed
+
+
 def lines_with_words(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
 
@@ -87,14 +119,15 @@ def lines_with_words(text: Column) -> Column:
 def repeated_places(docs: DataFrame, least_words: int) -> DataFrame:
     """Places of repeated lines among the lines with words, for each ``key`` of ``docs`` (``key``, ``text``)."""
     line = F.transform(lines_with_words(F.col("text")), lambda x: F.struct(F.xxhash64(x).alias("hash"), F.size(F.split(F.trim(x), r"[ \t-\r]+")).alias("words")))
-    whole = stored(docs.where(F.col("text").isNotNull()).distinct().select("key", line.alias("line")).select("key", "line.hash", "line.words"), "document-lines")
-    lines = whole.select("key", F.explode(F.arrays_zip("hash", "words")).alias("line")).select("key", "line.hash", "line.words")
-    holders = lines.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last")
-    holders = stored(holders, "shared-lines")  # so that the join can split a very common line over tasks
-    pairs = lines.join(holders, "hash").where("first < key").groupBy("key", "first").agg(F.sum("words").alias("shared")).where(F.col("shared") >= least_words)
-    earlier = whole.select(F.col("key").alias("first"), F.col("hash").alias("earlier"))
-    both = pairs.select("key", "first").join(earlier, "first").join(whole, "key")
-    found = both.select("key", F.explode(alignment(least_words)("earlier", "hash", "words")).alias("place"))
+    whole = docs.where(F.col("text").isNotNull()).distinct().select("key", line.alias("line")).select("key", "line.hash", "line.words")
+    whole = stored(whole.withColumn("runs", run_hashes(least_words)("hash", "words")), "document-lines")
+    runs = whole.select("key", F.explode("runs").alias("run"))
+    holders = runs.groupBy("run").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last")
+    holders = stored(holders, "shared-runs")  # so that the join can split a very common run over tasks
+    pairs = runs.join(holders, "run").where("first < key").select("key", "first").distinct()
+    earlier = whole.select(F.col("key").alias("first"), F.col("hash").alias("earlier"), F.col("words").alias("earlier_words"))
+    both = pairs.join(earlier, "first").join(whole.drop("runs"), "key")
+    found = both.select("key", F.explode(alignment(least_words)("earlier", "earlier_words", "hash", "words")).alias("place"))
     return found.groupBy("key").agg(F.collect_set("place").alias("places"))
 
 

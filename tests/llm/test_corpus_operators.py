@@ -9,7 +9,7 @@ import xxhash
 
 from courtside.llm.columns import ready
 from courtside.llm.components import smallest_reachable
-from courtside.llm.line_dedup import remove_repeated_blocks
+from courtside.llm.line_dedup import common_places, remove_repeated_blocks
 from courtside.llm.repeated_bytes import remove_repeated
 from courtside.llm.simhash import fingerprint, keep_one_of_each, near_duplicates, segments
 
@@ -96,3 +96,26 @@ def test_line_blocks_go_from_the_later_document(spark):
     assert rows[1] == (f"{short}\nother start\nother end", 8)
     assert rows[2] == ("", 4)
     assert rows[6] == ("row 2 of a passage that several documents share\nline 3 of a passage that several documents share", 2)
+
+
+def blocks_by_brute_force(earlier, later, words, least_words):
+    spans = [(i, j) for i in range(len(later)) for j in range(i + 1, len(later) + 1) if sum(words[i:j]) >= least_words]
+    there = {tuple(earlier[i:j]) for i in range(len(earlier)) for j in range(i + 1, len(earlier) + 1)}
+    return sorted({place for i, j in spans if tuple(later[i:j]) in there for place in range(i, j)})
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_common_blocks_of_repeated_lines_equal_brute_force(seed):
+    pick = random.Random(seed)
+    size = [pick.randrange(1, 9) for _ in range(8)]
+    for _ in range(50):
+        earlier, later = ([pick.randrange(8) for _ in range(pick.randrange(25))] for _ in range(2))
+        sizes = [[size[line] for line in lines] for lines in (earlier, later)]
+        assert common_places(earlier, sizes[0], later, sizes[1], 10) == blocks_by_brute_force(earlier, later, sizes[1], 10)
+
+
+def test_block_goes_though_each_of_its_lines_came_first_elsewhere(spark):
+    menu = [f"menu entry {i}" for i in range(8)]
+    texts = [*(f"page {i} has\n{entry}" for i, entry in enumerate(menu)), "\n".join(["first", *menu]), "\n".join(["second", *menu, "end"])]
+    rows = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_blocks(table(spark, texts), 20).collect()}
+    assert rows == {i: (text, 0) for i, text in enumerate(texts[:9])} | {9: ("second\nend", 8)}
