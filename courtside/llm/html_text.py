@@ -36,10 +36,9 @@ EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param sour
 # Parts of a page that hold its main text, and parts that never do.
 MAIN_TAGS = frozenset(["article", "main"])
 SIDE_TAGS = frozenset("aside button dialog footer form head header menu nav select".split())
-SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
-)
+# Classes, ids and roles of such parts: names made of these words alone, as "sidebar" or "cookie-banner" but not "has-sidebar".
+SIDE_WORD = r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+SIDE_NAMES = re.compile(rf"{SIDE_WORD}(?:[_-]+{SIDE_WORD})*", re.I)
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)",
@@ -97,8 +96,11 @@ def blocks(html: str) -> list[Block]:
                     del open_tags[depth:]
             elif tag not in EMPTY_TAGS and tag != "p":
                 _, part, main, side = open_tags[-1]
-                names = " ".join(a or b or c for _, a, b, c in ATTRIBUTES.findall(attributes))
-                aside = tag in SIDE_TAGS and not (tag == "header" and main) or bool(SIDE_NAMES.search(names))
+                names = " ".join(a or b or c for _, a, b, c in ATTRIBUTES.findall(attributes)).split()
+                if tag in MAIN_TAGS or tag in ("html", "body"):
+                    names = []  # they tell what else the page has
+                # Within the main text, a header holds its title.
+                aside = any(n.lower() != "header" or not main for n in [tag] * (tag in SIDE_TAGS) + list(filter(SIDE_NAMES.fullmatch, names)))
                 if aside or tag in MAIN_TAGS or tag in ("div", "section", "td"):
                     parts += 1
                     part = parts

@@ -112,6 +112,12 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert [(r.text, r.n_chars) for r in rows][:2] == [("", 0), ("", 0)]
 
 
+def test_names_of_page_and_article_never_hide_the_main_text():
+    html = """<body class="has-sidebar nav"><article class="post comments-open share"><div class="entry-header"><h1>Title</h1></div><div class="header">By me</div>
+    <p>One two three.</p><div class="share"><p>Tell your friends.</p></div></article><div id="cookie-banner">We bake.</div></body>"""
+    assert main_text(html) == "Title\nBy me\nOne two three."
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
