@@ -2,9 +2,9 @@
 
 The page is cut into blocks at block-level tags. The first pass decides the
 clear cases from each block's length, share of link text and share of stop
-words, and from the part of the page that it lies in. Short or unusual blocks
-stay open; the second pass gives them the label of the nearest decided blocks
-around them.
+words, inside the page's article and outside. Short or unusual blocks stay open;
+the second pass keeps them in the article, and elsewhere gives them the label of
+the nearest decided blocks around them.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Parts of a page that hold its main text, and parts that never do.
 MAIN_TAGS = frozenset(["article", "main"])
@@ -56,6 +57,7 @@ class Block:
     part: int  # number of the page part that it lies in
     main: bool  # inside the page's article or main part
     side: bool  # inside a part that never holds main text
+    heading: bool
 
 
 def blocks(html: str) -> list[Block]:
@@ -70,7 +72,7 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            found.append(Block(text, linked, *open_tags[-1][1:]))
+            found.append(Block(text, linked, *open_tags[-1][1:], open_tags[-1][0] in HEADINGS))
         pieces.clear()
         linked = 0
 
@@ -78,7 +80,7 @@ def blocks(html: str) -> list[Block]:
         _, ending, tag, attributes, text = token.groups()
         if text is not None:
             pieces.append(text)
-            linked += len(text.strip()) if in_link else 0
+            linked += len(" ".join(unescape(text).split())) if in_link else 0
             continue
         if tag is None:
             continue
@@ -115,7 +117,7 @@ def first_label(block: Block) -> bool | None:
         return False
     size = len(block.text)
     if block.linked > MOST_LINKS * size:
-        return None if block.main else False
+        return None if block.main and block.heading else False
     if size < SHORT:
         return None
     words = [w.strip(".,;:!?()\"'").lower() for w in block.text.split()]
@@ -128,17 +130,20 @@ def main_text(html: str) -> str:
     """The blocks of main text, one per line."""
     found = blocks(html)
     labels = [first_label(b) for b in found]
-    has_main = any(b.main and not b.side for b in found)
+    inside = sum(len(b.text) for b, label in zip(found, labels) if b.main and label is not False)
+    outside = sum(len(b.text) for b, label in zip(found, labels) if not b.main and label)
+    if inside > outside:
+        # The article holds most of the text, so that a few sentences elsewhere are rarely part of it.
+        labels = [None if label and not b.main and len(b.text) < LONG else label for b, label in zip(found, labels)]
     kept = []
     for i, (block, label) in enumerate(zip(found, labels)):
-        if has_main and not block.main:
-            continue
-        if label is None:
+        if label is None and block.main:
+            label = True
+        elif label is None:
             # Decided neighbours count within the same part of the page only.
             before = next((labels[j] for j in range(i - 1, -1, -1) if labels[j] is not None and found[j].part == block.part), None)
             after = next((labels[j] for j in range(i + 1, len(found)) if labels[j] is not None and found[j].part == block.part), None)
-            near = [x for x in (before, after) if x is not None]
-            label = any(near) if near else block.main
+            label = bool(before or after)
         if label:
             kept.append(block.text)
     return "\n".join(kept)

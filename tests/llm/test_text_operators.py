@@ -118,6 +118,15 @@ def test_names_of_page_and_article_never_hide_the_main_text():
     assert main_text(html) == "Title\nBy me\nOne two three."
 
 
+def test_block_rules_hold_inside_and_outside_the_article():
+    story = "This is the story of a man who was on the road for a year, and of all that he saw. " * 3
+    teaser = "<article><h2><a href=/2>More to read</a></h2><p>It is new.</p></article>"
+    assert main_text(f"<div><h1>Title</h1><p>{story}<p>The end.</div>{teaser}") == f"Title\n{story.strip()}\nThe end.\nMore to read\nIt is new."
+    links = "<ul><li><a href=/3>Another story</a></li><li><a href=/4>One more &amp; the last</a></li></ul>"
+    notice = "<div>We are on the road to a better site, and you can be a part of it with us.</div>"
+    assert main_text(f"{notice}<article><h1><a href=/>Title</a></h1><p>{story}</p>{links}<p>The end.</p></article>") == f"Title\n{story.strip()}\nThe end."
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
