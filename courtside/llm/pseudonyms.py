@@ -19,13 +19,18 @@ ROUNDS = 8
 # What counts as a candidate, by kind; the first that matches at a place is taken.
 PATTERNS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}+(?![\w-])",
+    "card": r"\d(?:[ -]?\d){12,18}",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w.])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}+(?!\w)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-]|T\d)",
 }
-ANY = "|".join(PATTERNS.values())
+# Numbers side by side, with enough digits for a card. Which of them belong together is found out by ``numbers_apart``.
+ROW = r"(?<![\w.-])(?=\d(?:[ -]?\d){12})N(?:[ -]N)*+".replace("N", r"(?!\d{1,3}\.\d{1,3}\.)\d{1,19}+(?!\w|-(?!\d))")
+ANY = "|".join((PATTERNS | {"card": ROW}).values())
+# The ways in which card numbers are written.
+CARDS = [r"^\d{13,19}(?!\d)", r"^\d{4}(?:[ -]\d{4}){3}(?!\d)", r"^\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)", r"^\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}(?!\d)", r"^\d{6}[ -]\d{13}(?!\d)"]
+OTHERS = "^(?:" + "|".join(PATTERNS[kind] for kind in ("phone", "social", "date")) + ")"
 
 
 def whole(kind: str, value: Column) -> Column:
@@ -69,6 +74,44 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
 
 
+def is_card(value: Column) -> Column:
+    return whole("card", value) & (luhn_sum(F.regexp_replace(value, r"\D", "")) % 10 == 0)
+
+
+def numbers_apart(row: Column) -> Column:
+    """The values in a row of numbers, each as ``old`` after the text ``gap`` before it; the last ``old`` is empty.
+
+    From left to right, the first way of writing a card that gives a valid one is
+    taken, then other kinds of values. A row without any may be a card as a whole.
+    """
+
+    def step(state: Column, _: Column) -> Column:
+        ahead = row.substr(state["next"], F.lit(40))
+        cards = F.filter(F.array(*(F.regexp_extract(ahead, way, 0) for way in CARDS)), is_card)
+        value = F.coalesce(F.get(cards, F.lit(0)), F.regexp_extract(ahead, OTHERS, 0))
+
+        def after(v: Column) -> Column:
+            end = state["next"] + F.length(v)
+            gap = row.substr(state["done"], state["next"] - state["done"])
+            passed = F.struct((state["next"] + F.length(F.regexp_extract(ahead, r"^\d+[ -]?", 0))).alias("next"), state["done"].alias("done"), state["found"].alias("found"))
+            taken = F.struct((end + 1).alias("next"), end.alias("done"), F.concat(state["found"], F.array(F.struct(gap.alias("gap"), v.alias("old")))).alias("found"))
+            return F.when(v == "", passed).otherwise(taken)
+
+        return F.transform(F.array(value), after)[0]
+
+    def finished(state: Column) -> Column:
+        rest = row.substr(state["done"], F.length(row))
+        card = (F.size(state["found"]) == 0) & is_card(row)
+        return F.concat(
+            F.when(card, F.array(F.struct(F.lit("").alias("gap"), row.alias("old")))).otherwise(state["found"]),
+            F.array(F.struct(F.when(card, "").otherwise(rest).alias("gap"), F.lit("").alias("old"))),
+        )
+
+    none = F.from_json(F.lit("[]"), "array<struct<gap:string,old:string>>")
+    start = F.struct(F.lit(1).alias("next"), F.lit(1).alias("done"), none.alias("found"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(F.split(row, "[ -]"))), start, step, finished)
+
+
 def refilled(value: Column, digits: Column) -> Column:
     """The value with its digits replaced in order, everything else in place."""
 
@@ -111,13 +154,19 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     replaced; a column named ``n_replaced`` gives way.
     """
     value = quoted(text)
-    found = F.transform(F.regexp_extract_all(value, F.lit(ANY), F.lit(0)), lambda v: F.struct(v.alias("old"), pseudonym(key, v).alias("new")))
+    found = F.transform(
+        F.regexp_extract_all(value, F.lit(ANY), F.lit(0)),
+        lambda v: F.transform(
+            F.when(v.rlike(r"\A(?:" + ROW + r")\z"), numbers_apart(v)).otherwise(F.array(F.struct(F.lit("").alias("gap"), v.alias("old")))),
+            lambda part: F.struct(part["gap"].alias("gap"), part["old"].alias("old"), pseudonym(key, part["old"]).alias("new")),
+        ),
+    )
     # Most texts have no digit at all and skip the search.
     found = F.when(value.rlike("[0-9@]"), found)
     docs = add_fields(docs, F.struct(value.alias(text), found.alias("found_values")), [text, "found_values"])
     between = F.split(quoted(text), ANY, -1)
-    replaced = F.array_join(F.flatten(F.zip_with(between, "found_values", lambda gap, v: F.array(gap, F.coalesce(v["new"], v["old"], F.lit(""))))), "")
-    count = F.size(F.filter("found_values", lambda v: v["new"].isNotNull()))
+    replaced = F.array_join(F.flatten(F.zip_with(between, "found_values", lambda gap, parts: F.concat(F.array(gap), F.coalesce(F.transform(parts, lambda v: F.concat(v["gap"], F.coalesce(v["new"], v["old"]))), F.array(F.lit("")))))), "")
+    count = F.size(F.filter(F.flatten("found_values"), lambda v: v["new"].isNotNull()))
     result = F.struct(
         F.when(F.size("found_values") > 0, replaced).otherwise(quoted(text)).alias(text),
         F.when(F.size("found_values") > 0, count).otherwise(0).cast("long").alias("n_replaced"),

@@ -144,6 +144,21 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert all(rows[i].text == texts[i] for i in (2, 5, 6, 7, 8))
 
 
+def test_cards_beside_other_numbers_get_pseudonyms(spark):
+    # Made-up values: test card numbers, and numbers that only look like personal ones.
+    cards = ["4111111111111111", "5500 0000 0000 0004", "3782 822463 10005", "4111-1111-1111-1111", "6304 0000 0000 0000 000"]
+    texts = [f"{a} {b}" for a in cards for b in cards]
+    texts += [f"{before}{card}{after}" for card in cards[:4] for before, after in [("", " 123"), ("2 ", ""), ("123 ", " 5th"), ("12 34 ", " 5-star"), ("", " 10.0.0"), ("7 ", ".")]]
+    rows = {r.doc_id: r for r in pseudonymise(table(spark, texts), "key").collect()}
+    for i, text in enumerate(texts):
+        assert rows[i].n_replaced == (2 if i < 25 else 1), text
+        assert not any(card in rows[i].text for card in cards), text
+        assert re.sub(r"\d", "0", rows[i].text) == re.sub(r"\d", "0", text)
+    mixed = ["1984-02-29 12345", "078-05-1120 4111 1111 1111 1111 1984-02-29", "1 2 3 4 5 6 7 8 9 10 11 12", "4111 1111 1111 1111 10.0.0.1"]
+    rows = {r.doc_id: r for r in pseudonymise(table(spark, mixed), "key").collect()}
+    assert [rows[i].n_replaced for i in range(4)] == [1, 3, 0, 2] and rows[0].text.endswith(" 12345") and rows[2].text == mixed[2]
+
+
 def test_quality_keeps_usual_and_rejects_odd_documents(spark):
     pick = random.Random(3)
     words = ["".join(pick.choice("abcdefghij") for _ in range(pick.randrange(2, 9))) for _ in range(500)]
