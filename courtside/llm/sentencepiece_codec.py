@@ -5,8 +5,8 @@ normaliser, the white-space marker, BPE merges or unigram scores, and the byte
 pieces that spell characters outside the vocabulary. As no piece of a usual
 model continues past the start of a new word, a text's ids are the ids of its
 words, each with the white space before it. Every distinct word is therefore
-encoded once, in multithreaded batches, and held against the ``sentencepiece``
-library itself before it is used.
+encoded once, in multithreaded batches. The ``sentencepiece`` library encodes it,
+too, only to show whether the ids are the same.
 """
 
 from __future__ import annotations
@@ -100,33 +100,33 @@ class Codec:
         return self.tokenizer.normalizer.normalize_str(text)
 
     def learn(self, words: list[str]) -> None:
-        """Encode words with both libraries; where they differ, the original's ids count."""
+        """Encode words with the rebuilt tokenizer, and note those that the original library encodes differently."""
         plain = [w for w in words if w.startswith(MARK) and w.count(MARK) == 1] if self.apart else []
         rest = [w for w in words if not w.startswith(MARK) or w.count(MARK) != 1] if self.apart else words
         # Words are joined to longer texts, as both libraries take long over many short ones.
         groups = [plain[i : i + 200] for i in range(0, len(plain), 200)]
         for group, (ours, theirs, same) in zip(groups, self.both(["".join(group) for group in groups])):
-            starts = np.flatnonzero(self.opens[theirs])
+            starts = np.flatnonzero(self.opens[ours])
             if ours != theirs or not same or len(starts) != len(group):
                 rest += group
                 continue
-            ids = np.array(theirs, np.int32)
+            ids = np.array(ours, np.int32)
             self.known.update(zip(group, (part.tobytes() for part in np.split(ids, starts[1:]))))
         for word, (ours, theirs, same) in zip(rest, self.both(rest)):
-            self.known[word] = np.array(theirs, np.int32).tobytes()
+            self.known[word] = np.array(ours, np.int32).tobytes()
             if ours != theirs:
                 self.differing.add(word)
             if not same:
                 self.changed.add(word)
 
     def both(self, texts: list[str]) -> list[tuple[list[int], list[int], bool]]:
-        """Ids of normalised texts by the rebuilt tokenizer and by the original library, and whether decoding gives the text back."""
-        rebuilt = self.normalised_only.encode_batch_fast(texts, add_special_tokens=False)
+        """Ids of normalised texts by the rebuilt tokenizer and by the original library, and whether decoding the former gives the text back."""
+        rebuilt = [e.ids for e in self.normalised_only.encode_batch_fast(texts, add_special_tokens=False)]
         original = self.original.encode([t[self.prefixed :] for t in texts])
         mark = [self.original.piece_to_id(MARK)]  # which the original library adds to no empty text
         original = [mark if text == MARK else ids for text, ids in zip(texts, original)]
-        decoded = self.decode(original)
-        return [(a.ids, b, text.replace(MARK, " ")[self.prefixed :] == c) for text, a, b, c in zip(texts, rebuilt, original, decoded)]
+        decoded = self.decode(rebuilt)
+        return [(a, b, text.replace(MARK, " ")[self.prefixed :] == c) for text, a, b, c in zip(texts, rebuilt, original, decoded)]
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bool, bool]]:
         """For each text its ids as 32-bit integers, whether both libraries agree on them, and whether they decode to the text."""
@@ -159,7 +159,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame
     """Add ``ids`` (token ids, no begin or end marks), ``n_tokens``, ``parity`` and ``restored`` to each row.
 
     ``parity`` says that the rebuilt tokenizer and the ``sentencepiece``
-    library gave the same ids; where they differ the latter's are returned.
+    library gave the same ids; those returned are the former's.
     ``restored`` says that the ids decode to the very text. A
     null or empty text has no ids. Repeated rows are encoded alike; columns
     named like the new ones give way, all others stay.

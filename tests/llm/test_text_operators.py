@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -56,6 +57,23 @@ def test_sentencepiece_ids_equal_the_library_and_decode(spark):
     assert Codec(model).apart
 
 
+def test_ids_come_from_the_rebuilt_tokenizer_and_parity_shows_a_difference():
+    own = Codec(vocabulary("piece_bpe_32k.model"))
+    want, library = own.original.encode("some words"), own.original
+    assert own.encode(["some words"])[0][1:] == (True, True)
+    own.known.clear()
+
+    class Other:
+        piece_to_id = library.piece_to_id
+
+        def encode(self, texts):
+            return [[*library.encode(text), 5] for text in texts]
+
+    own.original = Other()
+    ids, parity, restored = own.encode(["some words"])[0]
+    assert np.frombuffer(ids, np.int32).tolist() == want and not parity and restored
+
+
 def leaks(words, items, window):
     hit, names = set(), set()
     for name, item in items:
