@@ -17,6 +17,7 @@ from courtside.llm.columns import ready
 from courtside.llm.decontaminate import add_leaks
 from courtside.llm.html_text import extract_text
 from courtside.llm.line_dedup import remove_repeated_blocks
+from courtside.llm.lsh_forest import similar_documents
 from courtside.llm.pseudonyms import pseudonymise
 from courtside.llm.quality import judge
 from courtside.llm.repeated_bytes import remove_repeated
@@ -50,6 +51,12 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def similar_document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of documents with 85 % of their five-word shingles in common that every document belongs to."""
+    found = similar_documents(read_table(ready(spark), folder, "documents"), shingle=5, percent=85)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that lie in ten-word windows of benchmark items, and the items they come from."""
     docs = read_table(ready(spark), folder, "documents").select("doc_id", "text")
