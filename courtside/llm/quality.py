@@ -14,7 +14,6 @@ from functools import reduce
 from operator import eq
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,15 +111,14 @@ def distance(statistic: str, centre: str, precision: str) -> Column:
     return reduce(Column.__add__, (away[i] * F.col(precision)[SIZE * i + j] * away[j] for i in range(SIZE) for j in range(SIZE)))
 
 
-def _precisions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _estimate(n: pa.Array, sums: pa.Array, squares: pa.Array) -> pa.Array:
     """Centre and inverse covariance of each group from its sums."""
-    for groups in batches:
-        n = groups["n"].to_numpy()[:, None]
-        centre = np.stack(groups["sums"]) / n if len(groups) else np.empty((0, SIZE))
-        square = (np.stack(groups["squares"]) / n if len(groups) else np.empty((0, SIZE**2))).reshape(-1, SIZE, SIZE)
-        spread = square - centre[:, :, None] * centre[:, None, :] + np.diag(np.square(LEAST_SPREAD))
-        precision = np.linalg.inv(spread).reshape(-1, SIZE**2)
-        yield pd.DataFrame({"lang": groups["lang"], "source": groups["source"], "centre": list(centre), "precision": list(precision)})
+    count = n.to_numpy()[:, None]
+    centre = sums.flatten().to_numpy().reshape(-1, SIZE) / count
+    square = (squares.flatten().to_numpy().reshape(-1, SIZE**2) / count).reshape(-1, SIZE, SIZE)
+    spread = square - centre[:, :, None] * centre[:, None, :] + np.diag(np.square(LEAST_SPREAD))
+    precision = np.linalg.inv(spread).reshape(-1, SIZE**2)
+    return pa.array([{"centre": c, "precision": p} for c, p in zip(centre.tolist(), precision.tolist())], pa.struct([("centre", pa.list_(pa.float64())), ("precision", pa.list_(pa.float64()))]))
 
 
 def _summed(values: str, size: int) -> Column:
@@ -138,7 +136,8 @@ def estimates(core: DataFrame) -> DataFrame:
         return F.zip_with(own, whole, lambda a, b: a + b * BORROWED / F.col("all_n")).alias(own)
 
     both = sums.join(language, "lang").select(*GROUP, (F.col("n") + BORROWED).cast("double").alias("n"), mixed("sums", "all_sums"), mixed("squares", "all_squares"))
-    return both.mapInPandas(_precisions, "lang string, source string, centre array<double>, precision array<double>")
+    estimate = F.arrow_udf(_estimate, "centre array<double>, precision array<double>")
+    return both.withColumn("estimate", estimate("n", "sums", "squares")).select(*GROUP, "estimate.*")
 
 
 def fit_groups(counted: DataFrame) -> DataFrame:

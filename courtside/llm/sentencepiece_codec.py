@@ -29,8 +29,10 @@ from courtside.llm.columns import add_fields
 MARK = "▁"  # stands for a space inside pieces
 NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
 FIELDS = ["ids", "n_tokens", "parity", "restored"]
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+#: Bytes of words and ids that a task remembers, about, before it starts afresh.
+REMEMBERED = 16 << 20
+#: Bytes that remembering a word takes besides its characters and ids.
+OVERHEAD = 200
 #: Texts that are encoded or decoded at a time.
 TOGETHER = 100
 
@@ -80,8 +82,8 @@ class Codec:
     def __init__(self, model: bytes):
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.tokenizer = rebuild(model)
-        self.normalised_only = Tokenizer.from_str(self.tokenizer.to_str())
-        self.normalised_only.normalizer = normalizers.Sequence([])
+        # Words are normalised with their text, and then encoded as they are.
+        self.normalizer, self.tokenizer.normalizer = self.tokenizer.normalizer, normalizers.Sequence([])
         self.original = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.prefixed = spec.normalizer_spec.add_dummy_prefix
         self.identity = not spec.normalizer_spec.precompiled_charsmap and not spec.normalizer_spec.remove_extra_whitespaces
@@ -92,12 +94,13 @@ class Codec:
         self.known: dict[str, bytes] = {}
         self.differing: set[str] = set()  # words that the two libraries encode differently
         self.changed: set[str] = set()  # words that decoding doesn't give back
+        self.held = 0  # bytes of all these
 
     def normalised(self, text: str) -> str:
         """The text as the model sees it, with marks for spaces."""
         if self.identity:
             return (MARK * self.prefixed + text).replace(" ", MARK) if text else ""
-        return self.tokenizer.normalizer.normalize_str(text)
+        return self.normalizer.normalize_str(text)
 
     def learn(self, words: list[str]) -> None:
         """Encode words with the rebuilt tokenizer, and note those that the original library encodes differently."""
@@ -121,21 +124,26 @@ class Codec:
 
     def both(self, texts: list[str]) -> list[tuple[list[int], list[int], bool]]:
         """Ids of normalised texts by the rebuilt tokenizer and by the original library, and whether decoding the former gives the text back."""
-        rebuilt = [e.ids for e in self.normalised_only.encode_batch_fast(texts, add_special_tokens=False)]
+        rebuilt = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         original = self.original.encode([t[self.prefixed :] for t in texts])
         mark = [self.original.piece_to_id(MARK)]  # which the original library adds to no empty text
         original = [mark if text == MARK else ids for text, ids in zip(texts, original)]
         decoded = self.decode(rebuilt)
         return [(a, b, text.replace(MARK, " ")[self.prefixed :] == c) for text, a, b, c in zip(texts, rebuilt, original, decoded)]
 
+    def forget(self) -> None:
+        """Drop all remembered words."""
+        self.known, self.differing, self.changed, self.held = {}, set(), set(), 0
+
     def encode(self, texts: list[str]) -> list[tuple[bytes, bool, bool]]:
         """For each text its ids as 32-bit integers, whether both libraries agree on them, and whether they decode to the text."""
-        if len(self.known) >= REMEMBERED:
-            for words in (self.known, self.differing, self.changed):
-                words.clear()
+        if self.held >= REMEMBERED:
+            self.forget()
         normal = [self.normalised(text) for text in texts]
         cut = [self.words.findall(text) for text in normal]
-        self.learn(list(set(chain.from_iterable(cut)).difference(self.known)))
+        new = list(set(chain.from_iterable(cut)).difference(self.known))
+        self.learn(new)
+        self.held += sum(len(word) + len(self.known[word]) + OVERHEAD for word in new)
         return [
             (
                 b"".join(map(self.known.__getitem__, words)),
@@ -176,6 +184,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids for ids, _, _ in found), np.int32)))
             flags = [pa.array([row[i] for row in found], pa.bool_()) for i in (1, 2)]
             yield pa.StructArray.from_arrays([lists, pa.array(sizes), *flags], FIELDS)
+        own.forget()
 
     return add_fields(docs, encoded(F.col(text)), FIELDS)
 
