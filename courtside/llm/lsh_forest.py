@@ -218,7 +218,8 @@ def similar_documents(docs: DataFrame, shingle: int, percent: int, doc_id: str =
     members = stored(classes.join(members, "node").select("node", "component", "example", "n"), "members")
     blocks = members.groupBy("component").agg((F.sum("n") / SHINGLES + 1).cast("long").alias("blocks"))
     wanted = members.join(blocks, "component").select("node", "component", "blocks", "example.doc_id", "example.hash")
-    texts = docs.withColumn("hash", F.xxhash64("text")).alias("d").join(wanted.alias("w"), F.expr("d.hash = w.hash AND d.doc_id <=> w.doc_id"))
+    # Candidates grow with the documents, so that sending them to every task would not last.
+    texts = docs.withColumn("hash", F.xxhash64("text")).alias("d").join(wanted.hint("merge").alias("w"), F.expr("d.hash = w.hash AND d.doc_id <=> w.doc_id"))
     found = smallest_reachable(confirmed_links(texts.select("component", "node", "blocks", "text"), shingle, percent))
 
     named = classes.select("same", "node", F.col("example.doc_id").alias("smallest")).join(found, "node", "left")
