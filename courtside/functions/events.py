@@ -84,8 +84,9 @@ def iso_time(text: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one well-formed JSON object: no array, scalar or broken text, and nothing after it."""
-    # As the only member of an array, the object can't be followed by anything unnoticed.
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    # In an array that ends in the text's own hash, that comes second only if nothing else follows the object.
+    mark = F.xxhash64(text).cast("string")
+    alone = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "$[1]") == mark
     return text.rlike(r"\A\s*+\{") & F.coalesce(alone, F.lit(False))
 
 

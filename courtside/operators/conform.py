@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.functions.events import serve_event_json
 
@@ -21,6 +22,18 @@ UUID_PATTERN = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[
 DEFAULT_MODEL_NAME = "llama3.2"
 DEFAULT_RAG_DOCS_USED = 3
 
+# Columns of the commentary table, in table order.
+COMMENTARY_SCHEMA = T.StructType(
+    [
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("event_id", T.StringType()),
+        T.StructField("commentary_text", T.StringType()),
+        T.StructField("latency_ms", T.IntegerType()),
+        T.StructField("model_name", T.StringType()),
+        T.StructField("rag_docs_used", T.ShortType()),
+    ]
+)
+
 # Columns of the raw tennis event table, in table order.
 TENNIS_EVENT_COLUMNS = [
     "time",

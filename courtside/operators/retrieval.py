@@ -29,7 +29,7 @@ CONTEXT_DOCUMENTS = 3
 
 # Fixed instruction sent with every prompt.
 SYSTEM_MESSAGE = (
-    "Describe this tennis moment to people watching at home. One sentence of no more than 35 words. "
+    "Describe this tennis moment to people watching at home. One sentence in the present tense, of no more than 35 words. "
     "Say who served and give a figure taken from the event or from the background notes; invent nothing."
 )
 

@@ -15,16 +15,16 @@ def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, tables, name)
 
 
-def serve_events(spark: SparkSession, tables: str, one_file: bool = True, **options) -> DataFrame:
-    """The tennis topic's frames after serve decoding; pass ``one_file=False`` for a table of many files."""
+def serve_events(spark: SparkSession, tables: str, **options) -> DataFrame:
+    """The tennis topic's frames after serve decoding."""
     frames = load(spark, tables, SERVE_FRAMES)
-    return decode_serve_frames(spread(frames) if one_file else frames, **options)
+    return decode_serve_frames(spread(frames), **options)
 
 
-def lap_events(spark: SparkSession, tables: str, one_file: bool = True, **options) -> DataFrame:
-    """The telemetry topic's frames after lap decoding; pass ``one_file=False`` for a table of many files."""
+def lap_events(spark: SparkSession, tables: str, **options) -> DataFrame:
+    """The telemetry topic's frames after lap decoding."""
     frames = load(spark, tables, LAP_FRAMES)
-    return decode_lap_frames(spread(frames) if one_file else frames, **options)
+    return decode_lap_frames(spread(frames), **options)
 
 
 def busiest(df: DataFrame, column: str):

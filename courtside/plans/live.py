@@ -12,15 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.functions.models import TemplateGenerator, template_generator
+from courtside.operators.conform import COMMENTARY_SCHEMA
 from courtside.operators.decode import decode_lap_frames, decode_serve_frames
 from courtside.operators.revisions import stored_history
 from courtside.operators.significance import SIGNIFICANT_COLUMNS
 from courtside.plans.common import load
 from courtside.session import new_location, prepare
+from courtside.sources.sinks import read_written
 from courtside.sources.tables import KNOWLEDGE_DOCS, LAP_FRAMES, SERVE_FRAMES, table_path
 from courtside.sources.topics import read_topic
 from courtside.streaming.archive_stream import archived_rows, start_archive_stream
-from courtside.streaming.commentary_stream import CommentaryHandler, SelectedEvents, start_significant_stream
+from courtside.streaming.commentary_stream import CommentaryHandler, SelectedEvents, significant_stream, start_significant_stream
 from courtside.streaming.running_state import stream_lap_numbers, stream_running_aces
 from courtside.streaming.stats_stream import emitted_windows, start_stats_stream, stored_revisions
 
@@ -55,7 +57,7 @@ def _archive(spark: SparkSession, tables: str, topic: str, kind: str) -> DataFra
     location = new_location(spark, f"{kind}_archive_stream")
     frames = _topic_dump(spark, tables, topic)
     start_archive_stream(frames, f"{location}/out", f"{location}/checkpoint", kind, DRAIN).awaitTermination()
-    return archived_rows(spark, f"{location}/out")
+    return archived_rows(spark, f"{location}/out", kind)
 
 
 def serve_archive_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,11 +74,9 @@ def significant_serves_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The commentary job's front: notable aces selected continuously, stored per batch."""
     location = new_location(spark, "significant_serves_stream")
     handler = SelectedEvents(f"{location}/selected")
-    query = start_significant_stream(
-        _topic_dump(spark, tables, SERVE_FRAMES), handler, f"{location}/checkpoint", DRAIN
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{location}/selected").select(*SIGNIFICANT_COLUMNS)
+    frames = _topic_dump(spark, tables, SERVE_FRAMES)
+    start_significant_stream(frames, handler, f"{location}/checkpoint", DRAIN).awaitTermination()
+    return read_written(spark, f"{location}/selected", significant_stream(frames).select(*SIGNIFICANT_COLUMNS).schema)
 
 
 def commentary_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -91,7 +91,7 @@ def commentary_stream(spark: SparkSession, tables: str) -> DataFrame:
         _topic_dump(spark, tables, SERVE_FRAMES), handler, f"{location}/checkpoint", DRAIN
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{location}/commentary").drop("batch_id")
+    return read_written(spark, f"{location}/commentary", COMMENTARY_SCHEMA)
 
 
 def _drain_to_parquet(df: DataFrame, location: str) -> DataFrame:
@@ -105,7 +105,7 @@ def _drain_to_parquet(df: DataFrame, location: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{location}/out")
+    return read_written(spark, f"{location}/out", df.schema)
 
 
 def running_ace_count_stream(spark: SparkSession, tables: str) -> DataFrame:

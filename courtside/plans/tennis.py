@@ -14,7 +14,7 @@ from courtside.operators import conform, leaderboard, running, significance, sta
 from courtside.operators.archive import archived_serves, match_replay as replay_match, quarantined_serves
 from courtside.plans.common import busiest, serve_events
 from courtside.session import new_location
-from courtside.sources.sinks import write_time_partitioned
+from courtside.sources.sinks import read_written, write_time_partitioned
 
 AI_EVENTS_TOPIC = "ai-events"
 
@@ -106,10 +106,11 @@ def serve_archive(spark: SparkSession, tables: str) -> DataFrame:
     """
     decoded = serve_events(spark, tables, keep_point_score=True, keep_value=True)
     location = new_location(spark, "tennis_events")
-    write_time_partitioned(archived_serves(decoded), f"{location}/events", "time", ["player", "match_id", "time"])
+    events = archived_serves(decoded)
+    write_time_partitioned(events, f"{location}/events", "time", ["player", "match_id", "time"])
     quarantine = quarantined_serves(decoded).withColumn("quarantined_at", F.current_timestamp())
     quarantine.write.mode("overwrite").parquet(f"{location}/quarantine")
-    return spark.read.parquet(f"{location}/events").drop("day")
+    return read_written(spark, f"{location}/events", events.schema)
 
 
 def match_replay(spark: SparkSession, tables: str) -> DataFrame:
@@ -139,4 +140,4 @@ def serve_stats_backfill(spark: SparkSession, tables: str, batch: int = 1) -> Da
     )
     location = new_location(spark, "stats_backfill")
     write_time_partitioned(rows, location, "window_start", ["player", "window_start"])
-    return spark.read.parquet(location).drop("day")
+    return read_written(spark, location, rows.schema)

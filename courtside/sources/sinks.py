@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DAY = "day"
 
@@ -54,6 +56,16 @@ def write_time_partitioned(
     )
 
 
+def read_written(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` of a table that a job keeps at ``location``; no rows before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(location).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _as_date(value) -> Column:
     if isinstance(value, (dt.date, dt.datetime)):
         return F.lit(value.date() if isinstance(value, dt.datetime) else value)
@@ -66,13 +78,15 @@ def read_time_range(
     time_col: str,
     start=None,
     end=None,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Read a day-partitioned table for ``start <= time < end`` (either bound optional).
 
     The day predicate prunes partitions; the time predicate trims the edge days
-    and is pushed to the Parquet reader.
+    and is pushed to the Parquet reader. A ``schema`` with ``day`` also reads a
+    table that nothing was written to yet.
     """
-    df = spark.read.parquet(location)
+    df = spark.read.parquet(location) if schema is None else read_written(spark, location, schema)
     if start is not None:
         df = df.filter((F.col(DAY) >= _as_date(start)) & (F.col(time_col) >= F.lit(start).cast("timestamp")))
     if end is not None:

@@ -30,5 +30,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows out evenly over tasks, for tables kept as one file that a single task would read."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    """Deal the rows out evenly over tasks where the scan of a stored table has fewer splits than there are cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)

@@ -22,7 +22,8 @@ from courtside.operators.conform import (
     shape_serve_rows,
 )
 from courtside.operators.decode import decode_lap_frames, decode_serve_frames
-from courtside.sources.sinks import layout_by_day
+from courtside.sources.sinks import layout_by_day, read_written
+from courtside.sources.topics import FRAME_SCHEMA
 
 FRAME_ID = ["topic", "partition", "offset"]
 
@@ -85,6 +86,8 @@ def start_archive_stream(frames: DataFrame, location: str, checkpoint: str, kind
     return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
 
 
-def archived_rows(spark, location: str) -> DataFrame:
-    """The archive's stored rows without its layout columns."""
-    return spark.read.parquet(f"{location}/events").drop("day", "batch_id")
+def archived_rows(spark, location: str, kind: str = "serve") -> DataFrame:
+    """The archive's stored rows without its layout columns; none before the first valid frame."""
+    frames = spark.createDataFrame([], FRAME_SCHEMA)
+    rows = shape_serve_rows(decode_serve_frames(frames, keep_point_score=True)) if kind == "serve" else shape_lap_rows(decode_lap_frames(frames))
+    return read_written(spark, f"{location}/events", rows.schema)

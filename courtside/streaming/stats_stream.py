@@ -17,7 +17,6 @@ checkpoint; a restart resumes from it without losing or repeating input.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +24,8 @@ from pyspark.sql import types as T
 from courtside.operators.decode import decode_serve_frames
 from courtside.operators.revisions import STATS_COLUMNS, snapshot_shape
 from courtside.operators.stats import SLIDE, WATERMARK, WINDOW, serve_stats_with_momentum
-from courtside.sources.sinks import with_day
+from courtside.sources.sinks import read_written, with_day
+from courtside.sources.topics import FRAME_SCHEMA
 
 STATS_CHANNEL = "stats_updated"
 SNAPSHOT_CHANNEL = "latest_stats"
@@ -41,6 +41,8 @@ _CANDIDATE = T.StructType(
     ]
 )
 
+_PUBLICATION = T.StructType([T.StructField("channel", T.StringType()), T.StructField("payload", T.StringType()), T.StructField("batch_id", T.LongType())])
+
 # The serve figures of a window.
 STREAM_STATS_COLUMNS = [
     "window_start",
@@ -89,10 +91,7 @@ class StatsSinks:
         """The snapshot kept in memory; after a restart, the newest published one before this batch."""
         if not self._loaded:
             self._loaded = True
-            try:
-                stored = spark.read.parquet(self.publication_location)
-            except AnalysisException:
-                return None
+            stored = read_written(spark, self.publication_location, _PUBLICATION)
             latest = (
                 stored.filter((F.col("channel") == SNAPSHOT_CHANNEL) & (F.col("batch_id") < batch_id))
                 .orderBy(F.col("batch_id").desc())
@@ -170,9 +169,15 @@ def start_stats_stream(
     return writer.start()
 
 
+def _stored_stats(spark: SparkSession, location: str) -> DataFrame:
+    """The job's stats table; no rows before its first batch."""
+    rows = stream_stats_frame(spark.createDataFrame([], FRAME_SCHEMA)).withColumn("batch_id", F.lit(0).cast("long"))
+    return read_written(spark, f"{location}/stats", rows.select(*STATS_COLUMNS).schema)
+
+
 def emitted_windows(spark: SparkSession, location: str) -> DataFrame:
     """For each window ever emitted by the job, its last emitted revision."""
-    stored = spark.read.parquet(f"{location}/stats")
+    stored = _stored_stats(spark, location)
     last = stored.groupBy("window_start", "player", "match_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in STREAM_STATS_COLUMNS]), F.col("batch_id")).alias("r")
     )
@@ -184,13 +189,13 @@ def emitted_windows(spark: SparkSession, location: str) -> DataFrame:
 
 def stored_revisions(spark: SparkSession, location: str) -> DataFrame:
     """The job's stats table: every stored revision of the windows that have a player and a match."""
-    stored = spark.read.parquet(f"{location}/stats").select(*STATS_COLUMNS)
+    stored = _stored_stats(spark, location)
     return stored.where("player is not null and match_id is not null")
 
 
 def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """The newest published snapshot of a stats job (no row before its first batch)."""
-    published = spark.read.parquet(f"{location}/published").filter(F.col("channel") == SNAPSHOT_CHANNEL)
+    published = read_written(spark, f"{location}/published", _PUBLICATION).filter(F.col("channel") == SNAPSHOT_CHANNEL)
     newest = published.orderBy(F.col("batch_id").desc()).limit(1)
     shaped = T.StructType(
         [
