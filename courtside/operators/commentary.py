@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from courtside.functions.events import iso_utc
+from courtside.operators.percentiles import exact_percentiles, join_groups
 from courtside.operators.revisions import latest_snapshot
 
 COMMENTARY_CHANNEL = "commentary_channel"
@@ -91,3 +92,20 @@ def commentary_notifications(commentary: DataFrame, events: DataFrame) -> DataFr
         "player",
         iso_utc(F.col("timestamp")).alias("timestamp"),
     )
+
+
+def commentary_latency(commentary: DataFrame, events: DataFrame) -> DataFrame:
+    """Per day and model: sentences, those with a delay, and median and 95th percentile of delay and generation time.
+
+    The delay runs from the serve to the stored sentence, in milliseconds. Of
+    several frames of an event, the first by partition and offset counts; a
+    sentence without any has no delay.
+    """
+    served = events.where("event_id IS NOT NULL AND timestamp IS NOT NULL").groupBy("event_id").agg(F.min_by("timestamp", F.struct("partition", "offset")).alias("served"))
+    delay = (F.unix_micros("timestamp") - F.unix_micros("served")) / 1000
+    rows = commentary.join(served, "event_id", "left").select(F.to_date("timestamp").alias("day"), "model_name", delay.alias("delay_ms"), "latency_ms")
+    keys = ["day", "model_name"]
+    report = rows.groupBy(*keys).agg(F.count("*").alias("sentences"), F.count("delay_ms").alias("timed"))
+    for value in ("delay_ms", "latency_ms"):
+        report = join_groups(report, exact_percentiles(rows, keys, value, {f"median_{value}": 50, f"p95_{value}": 95}), keys)
+    return report

@@ -202,6 +202,13 @@ def commentary_is_valid(time: str = "timestamp") -> Column:
     return F.coalesce(F.col(time).isNotNull() & has_text & is_uuid(F.col("event_id")), F.lit(False))
 
 
+def commentary_failures() -> Column:
+    """Sorted names of the commentary table's rules that a row fails."""
+    has_text = F.coalesce(F.length(strip_outer_whitespace(F.col("commentary_text"))) > 0, F.lit(False))
+    rules = {"bad_event_id": ~is_uuid(F.col("event_id")), "no_text": ~has_text, "null_time": F.col("timestamp").isNull()}
+    return F.array_compact(F.array(*(F.when(failed, F.lit(name)) for name, failed in rules.items())))
+
+
 def conform_commentary(rows: DataFrame) -> DataFrame:
     """Commentary rows the table accepts, with outer white space stripped and defaults filled."""
     text = strip_outer_whitespace(F.col("commentary_text"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -11,6 +11,11 @@ from courtside.operators.revisions import floor_to_seconds
 HEARTBEAT_COLUMNS = ["component", "time", "status", "message_count", "notes"]
 
 
+def heartbeat_failures() -> Column:
+    """Names of the columns that the health table needs and a heartbeat lacks, as ``null_<column>``."""
+    return F.array_compact(F.array(*(F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in ("component", "status", "time"))))
+
+
 def latest_health(heartbeats: DataFrame) -> DataFrame:
     """The newest heartbeat per component (ties: higher count, then lower status, then lower notes).
 

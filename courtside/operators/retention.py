@@ -1,10 +1,8 @@
 """Retention rules: how long each stored table keeps its rows.
 
 A row is kept when its time is at or after ``as_of`` minus the table's period.
-``sweep_table`` writes a new day-partitioned version of a table holding only
-its kept rows, so wholly expired days are gone and partly expired days are
-rewritten; the previous version is left in place for its owner to retire.
-``retention_counts`` reports what a sweep keeps and drops per table.
+``DayTable.expire`` applies that limit to a stored table, and
+``retention_counts`` reports what it keeps and drops per table.
 """
 
 from __future__ import annotations
@@ -12,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.sources.sinks import write_time_partitioned
-
 # Days each stored table keeps its rows; None keeps them forever.
 RETENTION_DAYS = {
     "serve_frames": 90,
@@ -63,20 +59,3 @@ def retention_counts(tables: dict[str, DataFrame], as_of) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
-
-
-def expired_days(df: DataFrame, time_col: str, as_of, days: int) -> DataFrame:
-    """Days whose rows are all expired: a sweep drops these partitions whole."""
-    dated = df.select(F.to_date(F.col(time_col)).alias("day"), is_kept(time_col, as_of, days).alias("kept"))
-    return dated.groupBy("day").agg(F.max(F.col("kept").cast("int")).alias("any_kept")).filter("any_kept = 0").select(
-        "day"
-    )
-
-
-def sweep_table(df: DataFrame, name: str, as_of, location: str, sort_by: list[str] | None = None) -> None:
-    """Write the rows ``name`` keeps under its rule as a new day-partitioned version at ``location``."""
-    days = RETENTION_DAYS[name]
-    if days is None:
-        raise ValueError(f"{name} keeps its rows forever; there is nothing to sweep")
-    time_col = RETENTION_TIME_COLUMN[name]
-    write_time_partitioned(retained(df, time_col, as_of, days), location, time_col, sort_by or [time_col])

@@ -10,22 +10,27 @@ Against a live broker the same functions in ``courtside.streaming`` run with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from courtside.functions.events import serve_event_json
 from courtside.functions.models import TemplateGenerator, template_generator
+from courtside.operators.archive import archived_serves
 from courtside.operators.conform import COMMENTARY_SCHEMA
 from courtside.operators.decode import decode_lap_frames, decode_serve_frames
 from courtside.operators.revisions import stored_history
 from courtside.operators.significance import SIGNIFICANT_COLUMNS
-from courtside.plans.common import load
+from courtside.plans.common import load, serve_events
 from courtside.session import new_location, prepare
 from courtside.sources.sinks import read_written
 from courtside.sources.tables import KNOWLEDGE_DOCS, LAP_FRAMES, SERVE_FRAMES, table_path
-from courtside.sources.topics import read_topic
+from courtside.sources.topics import FRAME_SCHEMA, publish, read_topic
 from courtside.streaming.archive_stream import archived_rows, start_archive_stream
 from courtside.streaming.commentary_stream import CommentaryHandler, SelectedEvents, significant_stream, start_significant_stream
+from courtside.streaming.replay import replay, write_replay_archive
 from courtside.streaming.running_state import stream_lap_numbers, stream_running_aces
 from courtside.streaming.stats_stream import emitted_windows, start_stats_stream, stored_revisions
 
+AI_EVENTS_TOPIC = "ai-events"
 DRAIN = {"availableNow": True}
 
 
@@ -79,6 +84,23 @@ def significant_serves_stream(spark: SparkSession, tables: str) -> DataFrame:
     return read_written(spark, f"{location}/selected", significant_stream(frames).select(*SIGNIFICANT_COLUMNS).schema)
 
 
+def significant_event_routing(spark: SparkSession, tables: str) -> DataFrame:
+    """Notable aces published to the commentary topic as keyed JSON messages, one per frame; returns the topic's messages."""
+    location = new_location(spark, "significant_event_routing")
+    notable = significant_stream(_topic_dump(spark, tables, SERVE_FRAMES)).dropDuplicates(["partition", "offset"])
+    messages = notable.select(F.col("event_id").cast("binary").alias("key"), serve_event_json().cast("binary").alias("value"))
+    publish(messages, AI_EVENTS_TOPIC, f"{location}/topic", f"{location}/checkpoint", DRAIN).awaitTermination()
+    return read_written(spark, f"{location}/topic", FRAME_SCHEMA).select("topic", "key", "value")
+
+
+def replay_as_stream(spark: SparkSession, tables: str, match: str | None = None) -> DataFrame:
+    """Archived matches, or one of them, replayed as a stream in play order; returns what the stream delivered."""
+    archived = archived_serves(serve_events(spark, tables, keep_point_score=True, keep_value=True), keep_frame=True)
+    location = new_location(spark, "replay_as_stream")
+    columns = write_replay_archive(archived, f"{location}/archive", match)
+    return _drain_to_parquet(replay(spark, f"{location}/archive", columns), location)
+
+
 def commentary_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The commentary job: notable aces get context and a sentence, stored and announced."""
     location = new_location(spark, "commentary_stream")

@@ -9,16 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions.events import serve_event_json
 from courtside.operators import conform, leaderboard, running, significance, stats
 from courtside.operators.archive import archived_serves, match_replay as replay_match, quarantined_serves
 from courtside.plans.common import busiest, serve_events
 from courtside.session import new_location
 from courtside.sources.sinks import read_written, write_time_partitioned
 
-AI_EVENTS_TOPIC = "ai-events"
-
-
 def decode_serve_frames(spark: SparkSession, tables: str) -> DataFrame:
     """Every tennis frame as a typed serve event with its partition and offset."""
     return serve_events(spark, tables)
@@ -119,16 +115,6 @@ def match_replay(spark: SparkSession, tables: str) -> DataFrame:
     return replay_match(archived, busiest(archived, "match_id"))
 
 
-def significant_event_routing(spark: SparkSession, tables: str) -> DataFrame:
-    """Notable aces as keyed JSON messages for the commentary topic, one per frame."""
-    notable = serve_events(spark, tables).filter(significance.is_significant()).dropDuplicates(["partition", "offset"])
-    return notable.select(
-        F.lit(AI_EVENTS_TOPIC).alias("topic"),
-        F.col("event_id").cast("binary").alias("key"),
-        serve_event_json().cast("binary").alias("value"),
-    )
-
-
 def serve_stats_backfill(spark: SparkSession, tables: str, batch: int = 1) -> DataFrame:
     """Rebuild the stats table from the whole topic, stamped with one batch id.
 

@@ -82,6 +82,32 @@ def write_topic(messages: DataFrame, topic: str, brokers: str, checkpoint: str |
     return None
 
 
+class FolderTopic:
+    """``foreachBatch`` handler that publishes ``key, value`` messages to a topic kept as a folder of frames.
+
+    A batch appears as a whole, in a folder of its own. After a failure the
+    query repeats its unfinished batch, which then replaces what there is of it.
+    """
+
+    def __init__(self, topic: str, location: str):
+        self.topic, self.location = topic, location
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        frames = messages.select(
+            "key", "value", F.lit(self.topic).alias("topic"), F.spark_partition_id().alias("partition"),
+            (F.lit(batch_id << 33) + row).alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        )
+        frames.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.location)
+
+
+def publish(messages: DataFrame, topic: str, location: str, checkpoint: str, trigger: dict | None = None):
+    """Start publishing a stream of ``key, value`` messages to a folder topic, which ``read_topic`` reads."""
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(FolderTopic(topic, location))
+    return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+
+
 def frames_at(spark: SparkSession, path: str) -> DataFrame:
     """A stored topic dump read in batch, frame columns only."""
     return spark.read.schema(FRAME_SCHEMA).parquet(path).select(*[F.col(f.name) for f in FRAME_SCHEMA.fields])

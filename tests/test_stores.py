@@ -122,8 +122,9 @@ def test_time_range_reads_prune_days(spark, data_dir):
     assert days <= {dt.date(2025, 3, 5), dt.date(2025, 3, 6)}
 
 
-def test_sweep_writes_only_kept_rows_by_day(spark):
-    from courtside.operators.retention import sweep_table
+def test_sweep_leaves_only_kept_rows_by_day(spark):
+    from courtside.operators.retention import RETENTION_DAYS
+    from courtside.sources.day_table import DayTable
 
     rows = [
         (T0 - dt.timedelta(days=9), "api", "healthy", 1, None),
@@ -131,9 +132,11 @@ def test_sweep_writes_only_kept_rows_by_day(spark):
         (T0 - dt.timedelta(days=7, hours=1), "api", "healthy", 3, None),
         (T0, "api", "down", 4, None),
     ]
-    location = os.path.join(tempfile.mkdtemp(prefix="run-"), "heartbeats")
-    sweep_table(spark.createDataFrame(rows, HEARTBEAT), "heartbeats", T0, location)
-    kept = spark.read.parquet(location)
+    beats = spark.createDataFrame(rows, HEARTBEAT)
+    table = DayTable(spark, "heartbeats", beats.schema, "time")
+    table.append(beats)
+    table.expire(T0 - dt.timedelta(days=RETENTION_DAYS["heartbeats"]))
+    kept = spark.read.parquet(table.location)
     assert sorted(r["message_count"] for r in kept.collect()) == [2, 4]
     assert {r["day"] for r in kept.select("day").distinct().collect()} == {dt.date(2025, 3, 3), dt.date(2025, 3, 10)}
 
