@@ -122,30 +122,36 @@ class ItemAutomaton:
         return sorted(hit), found
 
 
-def leak_scan(automaton: Broadcast):
-    """The function that runs texts through an automaton."""
+def leak_scan(automaton: Broadcast, rest: bool):
+    """The function that runs texts through an automaton; ``rest`` is the text without these leaks and those known before."""
 
-    @F.arrow_udf("n_words long, leaked array<int>, leaked_items array<string>")
-    def scanned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("n_words long, leaked array<int>, leaked_items array<string>" + ", rest string" * rest)
+    def scanned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         leaks = automaton.value.leaks
-        for batch in batches:
-            words = [words_of(t or b"") for t in batch.cast(pa.binary()).to_pylist()]
+        for texts, known in batches:
+            words = [words_of(t or b"") for t in texts.cast(pa.binary()).to_pylist()]
             found = [leaks(w) for w in words]
-            yield pa.StructArray.from_arrays(
-                [pa.array([len(w) for w in words], pa.int64()), pa.array([h for h, _ in found], pa.list_(pa.int32())), pa.array([sorted(n) for _, n in found], pa.list_(pa.string()))],
-                ["n_words", "leaked", "leaked_items"],
-            )
+            columns = {
+                "n_words": pa.array([len(w) for w in words], pa.int64()), "leaked": pa.array([h for h, _ in found], pa.list_(pa.int32())),
+                "leaked_items": pa.array([sorted(n) for _, n in found], pa.list_(pa.string())),
+            }
+            if rest:
+                places = [{*h, *before} for (h, _), before in zip(found, known.to_pylist())]
+                columns["rest"] = pa.array([without(t, p) if p else t for t, p in zip(texts.to_pylist(), places)], pa.string())
+            yield pa.StructArray.from_arrays([*columns.values()], [*columns])
 
-    return scanned
+    # Otherwise a filter on the leaks would have every text scanned a second time.
+    return scanned.asNondeterministic()
 
 
-def add_leaks(docs: DataFrame, items: DataFrame, window: int, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+def add_leaks(docs: DataFrame, items: DataFrame, window: int, text: str = "text", item_id: str = "item_id", item_text: str = "text", rest: bool = False) -> DataFrame:
     """Add ``n_words``, ``leaked`` (places of leaked words) and ``leaked_items`` (ids as text) to each document.
 
     A word is leaked inside any ``window`` consecutive words of an item, or
     inside a whole item of fewer words. Null texts have no words; items without
     words, and an empty item table, leak nothing; a null item id is the empty
-    text. Repeated items count once. Columns named like the new ones give way.
+    text. Repeated items count once. With ``rest``, a column of this name holds the
+    text without its leaks. Columns named like the new ones give way.
 
     The items are read to the driver in parts of about ``ITEM_WORDS`` words,
     one part and one pass over the documents at a time.
@@ -156,15 +162,15 @@ def add_leaks(docs: DataFrame, items: DataFrame, window: int, text: str = "text"
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(parts)) == part).collect()
         automaton = ItemAutomaton([(r.name, words_of(r.text.encode())) for r in rows], window)
-        scanned = leak_scan(docs.sparkSession.sparkContext.broadcast(automaton))
+        scanned = leak_scan(docs.sparkSession.sparkContext.broadcast(automaton), rest)
         if part == 0:
-            docs = add_fields(docs, scanned(quoted(text)), ["n_words", "leaked", "leaked_items"])
+            docs = add_fields(docs, scanned(quoted(text), F.array().cast("array<int>")), ["n_words", "leaked", "leaked_items"] + ["rest"] * rest)
         else:
             more = unused_name(docs, "more")
-            docs = docs.withColumn(more, scanned(quoted(text)))
+            docs = docs.withColumn(more, scanned(quoted(text), "leaked"))
             for name in ("leaked", "leaked_items"):
                 docs = docs.withColumn(name, F.array_sort(F.array_union(name, f"{more}.{name}")))
-            docs = docs.drop(more)
+            docs = (docs.withColumn("rest", F.col(more)["rest"]) if rest else docs).drop(more)
         if parts > 1:
             docs = stored(docs, "leaks")
     return docs
@@ -176,15 +182,10 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int, text: str = "te
     Each run of leaked words goes from its first word's start to its last
     word's end. Documents without leaks, also those without words, stay as they are.
     """
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, leaked: pa.Array) -> pa.Array:
-        return pa.array([without(t, set(places)) if places else t for t, places in zip(texts.to_pylist(), leaked.to_pylist())], pa.string())
-
     columns = docs.columns
-    found = add_leaks(docs.select(F.struct(*map(quoted, columns)).alias("row"), quoted(text).alias("text")), items, window)
+    found = add_leaks(docs.select(F.struct(*map(quoted, columns)).alias("row"), quoted(text).alias("text")), items, window, rest=True)
     found = found.where((F.size("leaked") == 0) | (F.size("leaked") < F.col("n_words")))
-    return found.select("row", cut("text", "leaked").alias("text")).select(*(F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in columns))
+    return found.select(*(F.col("rest").alias(c) if c == text else F.col("row")[c].alias(c) for c in columns))
 
 
 def without(text: str, leaked: set[int]) -> str:

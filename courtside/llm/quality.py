@@ -83,7 +83,8 @@ def add_counts(docs: DataFrame, text: str = "text") -> DataFrame:
             rows = np.array([counts_of(t or b"") for t in batch.cast(pa.binary()).to_pylist()], np.int64).reshape(-1, len(COUNTS))
             yield pa.StructArray.from_arrays([pa.array(rows[:, i].copy()) for i in range(len(COUNTS))], COUNTS)
 
-    return add_fields(docs, counted(quoted(text)), COUNTS)
+    # Otherwise a filter on the verdict would have every text counted a second time.
+    return add_fields(docs, counted.asNondeterministic()(quoted(text)), COUNTS)
 
 
 def base_failed() -> Column:
