@@ -40,9 +40,10 @@ SIDE_TAGS = frozenset("aside button dialog footer form head header menu nav sele
 # Classes, ids and roles of such parts: names made of these words alone, as "sidebar" or "cookie-banner" but not "has-sidebar".
 SIDE_WORD = r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
 SIDE_NAMES = re.compile(rf"{SIDE_WORD}(?:[_-]+{SIDE_WORD})*", re.I)
+# A quote opens a value only after an equals sign, and a tag that nothing closes runs to the end of the page.
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*)?|[^>=])*+)(?:>|\Z)|([^<]+|<)",
     re.S | re.I,
 )
 ATTRIBUTES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -135,18 +136,15 @@ def main_text(html: str) -> str:
     if inside > outside:
         # The article holds most of the text, so that a few sentences elsewhere are rarely part of it.
         labels = [None if label and not b.main and len(b.text) < LONG else label for b, label in zip(found, labels)]
-    kept = []
-    for i, (block, label) in enumerate(zip(found, labels)):
-        if label is None and block.main:
-            label = True
-        elif label is None:
-            # Decided neighbours count within the same part of the page only.
-            before = next((labels[j] for j in range(i - 1, -1, -1) if labels[j] is not None and found[j].part == block.part), None)
-            after = next((labels[j] for j in range(i + 1, len(found)) if labels[j] is not None and found[j].part == block.part), None)
-            label = bool(before or after)
-        if label:
-            kept.append(block.text)
-    return "\n".join(kept)
+    # Decided neighbours count within the same part of the page only.
+    near = [False] * len(found)
+    for order in (range(len(found)), range(len(found) - 1, -1, -1)):
+        decided: dict[int, bool] = {}
+        for i in order:
+            if labels[i] is not None:
+                decided[found[i].part] = labels[i]
+            near[i] |= decided.get(found[i].part, False)
+    return "\n".join(b.text for b, label, by in zip(found, labels, near) if label or label is None and (b.main or by))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
