@@ -159,6 +159,18 @@ def nearest(
     return _best_k(candidates, k).select("qid", "rank", "doc_id", "distance")
 
 
+def nearest_in_buckets(queries: DataFrame, docs: DataFrame, k: int) -> DataFrame:
+    """The k nearest documents per query among those that share a bucket with it.
+
+    ``queries``: ``bucket, qid, qvec``; ``docs``: ``bucket, doc_id, dvec``. Both
+    may be in several buckets. Returns ``qid, rank, doc_id, distance``.
+    """
+    ship_package(queries.sparkSession)
+    candidates = _grid_candidates(queries, docs, k, False, QUERY_BLOCK_ROWS, DOC_CHUNK_ROWS)
+    unique = candidates.groupBy("qid", "doc_id").agg(F.min("distance").alias("distance"))
+    return _best_k(unique, k).select("qid", "rank", "doc_id", "distance")
+
+
 def tables_needed(bits: int, recall: float = 0.95) -> int:
     """Hash tables with which near vectors share a bucket in at least one, as often as ``recall`` asks.
 

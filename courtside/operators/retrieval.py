@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from courtside.functions.embedding import DIMENSIONS, hashing_embedding
 from courtside.functions.events import serve_event_json
 from courtside.operators.neighbours import approximate_nearest, nearest
-from courtside.session import ship_package
+from courtside.operators.vector_index import VectorIndex
+from courtside.session import cut_lineage, ship_package
 
 CONTEXT_DOCUMENTS = 3
 
@@ -88,16 +89,21 @@ def context_for_queries(
     qv = _query_vectors(queries, embed)
     dv = doc_vectors if doc_vectors is not None else embed_documents(docs, embed)
     found = approximate_nearest(qv, dv, k) if approximate else nearest(qv, dv, k)
+    return _with_context(queries, found, docs, "query_text")
+
+
+def _with_context(queries: DataFrame, found: DataFrame, docs: DataFrame, key: str) -> DataFrame:
+    """``queries`` with the ids and joined texts of the documents found for their ``key``."""
     with_text = found.join(docs.select("doc_id", "text"), "doc_id")
     per_query = with_text.groupBy("qid").agg(
         F.sort_array(F.collect_list(F.struct("rank", "doc_id", "text"))).alias("hits")
     )
     shaped = per_query.select(
-        F.col("qid").alias("query_text"),
+        F.col("qid").alias(key),
         F.transform("hits", lambda h: h["doc_id"]).alias("doc_ids"),
         F.array_join(F.transform("hits", lambda h: h["text"]), "\n\n").alias("context"),
     )
-    joined = queries.join(shaped, "query_text", "left")
+    joined = queries.join(shaped, key, "left")
     return joined.select(
         *[c for c in queries.columns],
         F.coalesce("doc_ids", F.array().cast("array<bigint>")).alias("doc_ids"),
@@ -105,6 +111,17 @@ def context_for_queries(
     )
 
 
+def context_from_index(queries: DataFrame, index: VectorIndex, k: int = CONTEXT_DOCUMENTS) -> DataFrame:
+    """``context_for_queries`` on a stored index, for rows with ``query_text`` and ``language``.
+
+    Documents must be in the row's language; where it is null, any will do.
+    """
+    keyed = queries.withColumn("search", F.to_json(F.struct("language", "query_text")))
+    asked = keyed.where(F.col("query_text").isNotNull()).select("search", "language", "query_text").distinct()
+    asked = cut_lineage(asked.select(F.col("search").alias("qid"), "language", index.embed(F.col("query_text")).alias("qvec")))
+    return _with_context(keyed, cut_lineage(index.search(asked, k)), index.documents(), "search").drop("search")
+
+
 def similar_documents(docs: DataFrame, k: int = 3) -> DataFrame:
     """The k closest other documents to each document by stored vector (rank, neighbour, distance)."""
     indexed = docs.filter(F.col("embedding").isNotNull())

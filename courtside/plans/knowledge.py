@@ -13,9 +13,10 @@ from courtside.functions.embedding import hashing_embedding
 from courtside.functions.models import TemplateGenerator, hashing_embedder, template_generator
 from courtside.operators import retrieval
 from courtside.operators.significance import is_significant, retrieval_query
-from courtside.plans.common import load, serve_events
+from courtside.operators.vector_index import VectorIndex
+from courtside.plans.common import load, newest, serve_events
 from courtside.session import cut_lineage, new_location
-from courtside.sources.tables import KNOWLEDGE_DOCS
+from courtside.sources.tables import KNOWLEDGE_ARTICLES, KNOWLEDGE_DOCS, TOURNAMENTS
 
 
 def _notable_with_queries(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,3 +107,19 @@ def knowledge_index_build(spark: SparkSession, tables: str) -> DataFrame:
     location = new_location(spark, "knowledge_index")
     index.repartitionByRange("doc_id").write.mode("overwrite").parquet(location)
     return spark.read.parquet(location)
+
+
+def knowledge_index_search(spark: SparkSession, tables: str) -> DataFrame:
+    """Context for each notable ace from a stored index of articles, in the language of the event's tournament.
+
+    The index starts with the articles as they stood 30 days before the newest
+    one; all later versions and withdrawals are merged into it.
+    """
+    articles = load(spark, tables, KNOWLEDGE_ARTICLES).select("doc_id", "language", "text", "updated_at", "version_id")
+    later = F.col("updated_at") > F.lit(newest(articles, "updated_at")) - F.expr("interval 30 days")
+    index = VectorIndex.create(articles.where(~later), new_location(spark, "article_index"))
+    index.merge(articles.where(later))
+    languages = load(spark, tables, TOURNAMENTS).groupBy("tournament").agg(F.min("language").alias("language"))
+    rows = _notable_with_queries(spark, tables).join(languages, "tournament", "left")
+    found = retrieval.context_from_index(rows.select("partition", "offset", "event_id", "language", "query_text"), index)
+    return found.select("partition", "offset", "event_id", "language", "doc_ids", "context")

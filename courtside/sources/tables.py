@@ -16,6 +16,8 @@ LAP_FRAMES = "lap_frames"
 STAT_REVISIONS = "stat_revisions"
 COMMENTARY_LOG = "commentary_log"
 KNOWLEDGE_DOCS = "knowledge_docs"
+KNOWLEDGE_ARTICLES = "knowledge_articles"
+TOURNAMENTS = "tournaments"
 HEARTBEATS = "heartbeats"
 API_REQUESTS = "api_requests"
 
