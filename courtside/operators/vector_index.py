@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 
 from courtside.functions.embedding import hashing_embedding
 from courtside.operators.neighbours import nearest_in_buckets
-from courtside.session import ship_package
+from courtside.session import cut_lineage, ship_package
 
 #: Documents that the centroids are learned from, at the most; all documents are indexed.
 SAMPLE_ROWS = 200_000
 MOST_CELLS = 4096
-#: Cells that a search reads for each query: this share of them, and no fewer than ``LEAST_PROBES``.
+#: Cells that a search reads for each query unless told otherwise: this share of them, and no fewer than ``LEAST_PROBES``.
 PROBED_SHARE, LEAST_PROBES = 1 / 16, 8
+#: Queries that ``probes_for`` compares with all documents.
+TRIAL_QUERIES = 256
 #: Where documents without a vector are kept.
 NO_CELL = -1
 
@@ -113,6 +115,25 @@ class VectorIndex:
         last = self.entries().agg(F.max("generation")).first()[0]
         self._store(newer.drop("known"), 1 + (last or 0))
 
+    def _grouped_documents(self) -> DataFrame:
+        return self.documents().select("cell", "doc_id", F.col("embedding").alias("dvec"), F.explode(_groups()).alias("group"))
+
+    def probes_for(self, queries: DataFrame, k: int, recall: float = 0.95) -> int:
+        """How many cells to read for queries like these to find such a share of their ``k`` nearest documents.
+
+        How far the neighbours spread over cells depends on the queries, so a
+        few of them are compared with all documents. A search that is repeated
+        needs this only once.
+        """
+        if len(self.centroids) == 0:
+            return 1
+        trial = cut_lineage(_asked(queries).orderBy(F.xxhash64("qid"), "qid").limit(TRIAL_QUERIES))
+        docs = self._grouped_documents()
+        found = nearest_in_buckets(trial.select(F.col("group").alias("bucket"), "qid", "qvec"), docs.select(F.col("group").alias("bucket"), "doc_id", "dvec"), k)
+        order = trial.select("qid", self._cells("qvec", len(self.centroids)).alias("cells"))
+        place = found.join(self.documents().select("doc_id", "cell"), "doc_id").join(order, "qid").select(F.array_position("cells", F.col("cell")).alias("place"))
+        return math.ceil(place.agg(F.percentile("place", F.lit(recall))).first()[0] or 1)
+
     def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
         """The ``k`` nearest documents to each query, as ``qid, rank, doc_id, distance``.
 
@@ -123,8 +144,7 @@ class VectorIndex:
         documents of its language, so that none comes back short.
         """
         probes = probes or max(LEAST_PROBES, math.ceil(len(self.centroids) * PROBED_SHARE))
-        docs = self.documents().select("cell", "doc_id", F.col("embedding").alias("dvec"), F.explode(_groups()).alias("group"))
-        asked = queries.select("qid", "qvec", F.coalesce(F.concat(F.lit("="), F.lower("language")), F.lit("")).alias("group"))
+        docs, asked = self._grouped_documents(), _asked(queries)
         bucket = F.concat(F.col("cell").cast("string"), "group").alias("bucket")
         near = asked.withColumn("cell", F.explode(self._cells("qvec", probes)))
         probed = [r[0] for r in near.select("cell").distinct().collect()]  # no more than MOST_CELLS
@@ -137,6 +157,10 @@ class VectorIndex:
         return found.join(complete, "qid", "left_semi").unionByName(rest)
 
 
+def _asked(queries: DataFrame) -> DataFrame:
+    return queries.select("qid", "qvec", F.coalesce(F.concat(F.lit("="), F.lower("language")), F.lit("")).alias("group"))
+
+
 def _groups() -> Column:
     """The groups of documents that one belongs to: all, and those in its language."""
     return F.array_compact(F.array(F.lit(""), F.concat(F.lit("="), F.lower("language"))))

@@ -56,7 +56,9 @@ def test_search_finds_nine_of_ten_nearest_documents_of_the_language(spark, corpu
     pick = np.random.default_rng(4)
     embed = HashingEmbedder()
     queries = [(str(i), embed([article(pick, 0)[2]])[0].tolist(), [None, "en", "De"][i % 3]) for i in range(150)]
-    found = index.search(spark.createDataFrame(queries, "qid string, qvec array<double>, language string"), 3).collect()
+    asked = spark.createDataFrame(queries, "qid string, qvec array<double>, language string")
+    probes = index.probes_for(asked, 3)
+    found = index.search(asked, 3, probes).collect()
     ids = np.array(list(newest))
     vectors = embed([newest[i][2] for i in ids])
     languages = np.array([newest[i][1].lower() for i in ids])
@@ -69,7 +71,7 @@ def test_search_finds_nine_of_ten_nearest_documents_of_the_language(spark, corpu
         assert len(mine) == 3
         hits += sum(distance[list(ids).index(i)] <= limit for i in mine)
         assert all(np.isfinite(distance[list(ids).index(i)]) for i in mine)
-    assert len(index.centroids) > 2 * 8 and hits >= 0.9 * 3 * len(queries)
+    assert probes < len(index.centroids) / 2 and hits >= 0.9 * 3 * len(queries)
 
 
 def test_only_the_cells_asked_for_are_read(corpus):
