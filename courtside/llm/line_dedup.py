@@ -116,6 +116,26 @@ def lines_with_words(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
 
 
+def without_lines(text: Column, places: Column) -> Column:
+    """The text without the lines at these places among its lines with words.
+
+    Blank lines go only where they lie between two deleted lines that follow each other.
+    """
+    lines = F.split(text, "\n")
+    worded = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(r"[^ \t-\r]"), i)), lambda i: i.isNotNull())
+
+    def left(held: Column) -> Column:
+        def span(place: Column, i: Column) -> Column:
+            start = held["worded"][place]
+            return F.sequence(start, F.when(F.get(held["places"], i + 1) == place + 1, held["worded"][place + 1] - 1).otherwise(start))
+
+        kept = F.array_except(F.sequence(F.lit(0), F.size(held["lines"]) - 1), F.flatten(F.transform(held["places"], span)))
+        return F.array_join(F.transform(kept, lambda i: held["lines"][i]), "\n")
+
+    # In an array of one, so that the text is split only once.
+    return F.transform(F.array(F.struct(lines.alias("lines"), worded.alias("worded"), F.sort_array(places).alias("places"))), left)[0]
+
+
 def repeated_places(docs: DataFrame, least_words: int) -> DataFrame:
     """Places of repeated lines among the lines with words, for each ``key`` of ``docs`` (``key``, ``text``)."""
     line = F.transform(lines_with_words(F.col("text")), lambda x: F.struct(F.xxhash64(x).alias("hash"), F.size(F.split(F.trim(x), r"[ \t-\r]+")).alias("words")))
@@ -136,7 +156,7 @@ def remove_repeated_blocks(docs: DataFrame, least_words: int, doc_id: str = "doc
 
     Only blocks of at least ``least_words`` words count. The first document with
     a line keeps it. Rows that repeat id and text are one document and lose the
-    same lines; of equal ids with different texts either may count as the first,
+    same lines; blank lines outside the deleted blocks stay. Of equal ids with different texts either may count as the first,
     always the same. Null ids come before all others. Null texts stay null, and
     documents of which every line goes keep an empty text.
     """
@@ -145,6 +165,6 @@ def remove_repeated_blocks(docs: DataFrame, least_words: int, doc_id: str = "doc
     places = repeated_places(keyed.select(F.col(key).alias("key"), quoted(text).alias("text")), least_words)
     held = unused_name(keyed, "places")
     found = keyed.join(places.select(F.col("key").alias(key), F.col("places").alias(held)), key, "left")
-    kept = F.array_join(F.filter(lines_with_words(quoted(text)), lambda _, i: ~F.array_contains(held, i)), "\n")
+    kept = without_lines(quoted(text), F.col(held))
     result = F.struct(F.when(F.col(held).isNull(), quoted(text)).otherwise(kept).alias(text), F.coalesce(F.size(held), F.lit(0)).cast("long").alias("n_removed"))
     return add_fields(found, result, [text, "n_removed"]).drop(key, held)

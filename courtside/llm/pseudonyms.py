@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.columns import add_fields, quoted
+from courtside.llm.columns import add_fields, quoted, unused_name
 
 ROUNDS = 8
+# How dates are written. Where both orders fit, the month comes first in a date with slashes.
+DATE_FORMS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
 # What counts as a candidate, by kind; the first that matches at a place is taken.
 PATTERNS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -23,7 +25,7 @@ PATTERNS = {
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w.])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}+(?!\w)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-]|T\d)",
+    "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-]|T\d)|(?<![\w./-])(?:\d{2}\.\d{2}\.|\d{2}/\d{2}/)\d{4}(?![\w/-]|\.\d)",
 }
 # Numbers side by side, with enough digits for a card. Which of them belong together is found out by ``numbers_apart``.
 ROW = r"(?<![\w.-])(?=\d(?:[ -]?\d){12})N(?:[ -]N)*+".replace("N", r"(?!\d{1,3}\.\d{1,3}\.)\d{1,19}+(?!\w|-(?!\d))")
@@ -123,6 +125,27 @@ def refilled(value: Column, digits: Column) -> Column:
     return F.aggregate(F.split(value, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("next")), put, lambda filled: filled["text"])
 
 
+def other_date(key: str, value: Column, form: str) -> Column:
+    """Another date of the years 1800 to 2199 in the same form; null if the value isn't one."""
+    first = F.lit("1800-01-01").cast("date")
+    day = F.datediff(F.try_to_date(value, form), first)
+    # The calendar repeats after 146,097 = 189 * 773 days, so that these years are permuted within themselves.
+    date = permuted(key, "date", F.floor(day / 773), day % 773, F.lit(189), F.lit(773))
+    return F.when(day.between(0, 146_096), F.transform(F.array(date), lambda p: F.date_format(F.date_add(first, (p["a"] * 773 + p["b"]).cast("int")), form))[0])
+
+
+def other_social(key: str, value: Column) -> Column:
+    """Another valid social security number: no area 000, 666 or above 899, no group 00, no serial 0000."""
+    area, group, serial = (part.cast("long") for part in (value.substr(1, 3), value.substr(5, 2), value.substr(8, 4)))
+    pair = permuted(key, "social", area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1, F.lit(898), F.lit(99 * 9999))
+
+    def written(p: Column) -> Column:
+        numbers = (p["a"] + F.when(p["a"] >= 665, 2).otherwise(1), F.floor(p["b"] / 9999) + 1, p["b"] % 9999 + 1)
+        return F.concat_ws("-", *(F.lpad(n.cast("string"), size, "0") for n, size in zip(numbers, (3, 2, 4))))
+
+    return F.when(~value.rlike("^(?:000|666|9)|-00-|-0000$"), F.transform(F.array(pair), written)[0])
+
+
 def pseudonym(key: str, value: Column) -> Column:
     """The pseudonym of a candidate, or null if it isn't valid."""
     digits = F.regexp_replace(value, r"\D", "")
@@ -132,16 +155,13 @@ def pseudonym(key: str, value: Column) -> Column:
     number = value.substr(F.length(prefix) + 1, F.length(value))
     parts = F.transform(F.split(value, r"\."), lambda part: part.cast("int"))
     address = permuted(key, "address", parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(65536), F.lit(65536))
-    # The calendar repeats after 146,097 = 189 * 773 days, so that 1800 to 2199 is permuted within itself.
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1800-01-01").cast("date"))
-    date = permuted(key, "date", F.floor(day / 773), day % 773, F.lit(189), F.lit(773))
     return (
         F.when(whole("email", value), F.concat(F.lit("user"), keyed_number(key, F.lit("email"), F.lower(value)).cast("string"), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(whole("card", value), F.when(luhn_sum(digits) % 10 == 0, refilled(value, card)))
         .when(whole("phone", value), F.concat(prefix, refilled(number, permuted_digits(key, "phone", F.regexp_replace(number, r"\D", "")))))
         .when(whole("address", value), F.when(F.forall(parts, lambda p: p < 256), F.transform(F.array(address), lambda p: F.concat_ws(".", *((x.cast("string")) for half in ("a", "b") for x in (F.shiftright(p[half], 8), p[half] % 256))))[0]))
-        .when(whole("social", value), F.when(~value.rlike("^(?:000|666|9)|-00-|-0000$"), refilled(value, permuted_digits(key, "social", digits))))
-        .when(whole("date", value), F.when(day.between(0, 146_096), F.transform(F.array(date), lambda p: F.date_add(F.lit("1800-01-01").cast("date"), (p["a"] * 773 + p["b"]).cast("int")).cast("string"))[0]))
+        .when(whole("social", value), other_social(key, value))
+        .when(whole("date", value), F.coalesce(*(other_date(key, value, form) for form in DATE_FORMS)))
     )
 
 
@@ -149,7 +169,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with pseudonyms in their texts, and ``n_replaced``, the number of values replaced.
 
     Values are e-mail addresses (whose names become keyed numbers), card, phone
-    and social security numbers, network addresses and ISO dates. Candidates
+    and social security numbers, IPv4 addresses and dates (``DATE_FORMS``). Candidates
     that fail their check stay as they are. A null text stays null with nothing
     replaced; a column named ``n_replaced`` gives way.
     """
@@ -163,12 +183,13 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     )
     # Most texts have no digit at all and skip the search.
     found = F.when(value.rlike("[0-9@]"), found)
-    docs = add_fields(docs, F.struct(value.alias(text), found.alias("found_values")), [text, "found_values"])
+    held = unused_name(docs, "found")
+    docs = add_fields(docs, F.struct(value.alias(text), found.alias(held)), [text, held])
     between = F.split(quoted(text), ANY, -1)
-    replaced = F.array_join(F.flatten(F.zip_with(between, "found_values", lambda gap, parts: F.concat(F.array(gap), F.coalesce(F.transform(parts, lambda v: F.concat(v["gap"], F.coalesce(v["new"], v["old"]))), F.array(F.lit("")))))), "")
-    count = F.size(F.filter(F.flatten("found_values"), lambda v: v["new"].isNotNull()))
+    replaced = F.array_join(F.flatten(F.zip_with(between, held, lambda gap, parts: F.concat(F.array(gap), F.coalesce(F.transform(parts, lambda v: F.concat(v["gap"], F.coalesce(v["new"], v["old"]))), F.array(F.lit("")))))), "")
+    count = F.size(F.filter(F.flatten(held), lambda v: v["new"].isNotNull()))
     result = F.struct(
-        F.when(F.size("found_values") > 0, replaced).otherwise(quoted(text)).alias(text),
-        F.when(F.size("found_values") > 0, count).otherwise(0).cast("long").alias("n_replaced"),
+        F.when(F.size(held) > 0, replaced).otherwise(quoted(text)).alias(text),
+        F.when(F.size(held) > 0, count).otherwise(0).cast("long").alias("n_replaced"),
     )
-    return add_fields(docs, result, [text, "n_replaced"]).drop("found_values")
+    return add_fields(docs, result, [text, "n_replaced"]).drop(held)

@@ -9,6 +9,7 @@ environment variable ``TOKENIZER_DIR`` names, unless one is given.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,11 +84,15 @@ BLOCKED_DOMAINS = [
 ]
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The URL rule that fits every page, and whether the page may be used."""
+def url_verdicts(spark: SparkSession, folder: str, domains: DataFrame | None = None) -> DataFrame:
+    """The URL rule that fits every page, and whether the page may be used.
+
+    ``domains`` (``host``) are blocked where no rule fits; pass the list that you keep.
+    """
     pages = read_table(ready(spark), folder, "pages").select("page_id", "url")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    domains = spark.createDataFrame([(d,) for d in BLOCKED_DOMAINS], "host string")
+    if domains is None:
+        domains = spark.createDataFrame([(d,) for d in BLOCKED_DOMAINS], "host string")
     return judge_urls(pages, rules, domains).drop("url")
 
 
@@ -116,7 +121,13 @@ def repeated_line_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_blocks(docs, least_words=20)
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "replace this key") -> DataFrame:
-    """Every document with its personal numbers, dates and addresses replaced by pseudonyms of the same format."""
+def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms of the same format.
+
+    Runs with the same secret ``key`` give a value the same pseudonym. Without
+    one, the Spark setting ``spark.courtside.pseudonymKey`` counts, or else a new
+    random key, which nobody can use to undo or continue the pseudonyms.
+    """
+    key = key or spark.conf.get("spark.courtside.pseudonymKey", None) or secrets.token_hex(32)
     docs = read_table(ready(spark), folder, "documents").select("doc_id", "text")
     return pseudonymise(docs, key)

@@ -76,7 +76,8 @@ def first_hash(key: Column | str) -> Column:
 
 
 def second_hash(key: Column | str) -> Column:
-    return F.xxhash64(key, F.lit("second"))
+    """A hash that keys with the same first hash need not share: what goes in before the key changes all that follows."""
+    return F.xxhash64(F.lit("second"), key)
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
@@ -106,7 +107,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host with A-Z in lower case and path of a URL; both empty for null or where ``://`` is missing."""
-    rest = F.when(F.instr(url, "://") > 0, F.expr("substring(url, instr(url, '://') + 3)")).otherwise("")
+    rest = F.when(F.instr(url, "://") > 0, url.substr(F.instr(url, "://") + 3, F.length(url))).otherwise("")
     host = F.regexp_extract(rest, r"(?s)^[^/?#]*", 0)
     path = F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1)
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path

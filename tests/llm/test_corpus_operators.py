@@ -93,11 +93,18 @@ def test_line_blocks_go_from_the_later_document(spark):
     texts = [f"own start\n{passage}\n{short}", f"{short}\nother start\n\n{passage}\nother end\n{passage}", passage, f"{short}\nlast", None, "", passage.replace("line 2", "row 2")]
     rows = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_blocks(table(spark, texts), 15).collect()}
     assert rows[0] == (texts[0], 0) and rows[3] == (texts[3], 0) and rows[4] == (None, 0) and rows[5] == ("", 0)
-    assert rows[1] == (f"{short}\nother start\nother end", 8)
+    assert rows[1] == (f"{short}\nother start\n\nother end", 8)
     assert rows[2] == ("", 4)
     assert rows[6] == ("row 2 of a passage that several documents share\nline 3 of a passage that several documents share", 2)
 
 
+def test_blank_lines_go_only_inside_deleted_blocks(spark):
+    passage = "\n \n".join(f"line {i} of a passage that several documents share" for i in range(4))
+    texts = [passage, f"\none\n\ntwo\n\n{passage}\n\nthree\n\n{passage}\n", f"\n\n{passage}"]
+    rows = {r.doc_id: r.text for r in remove_repeated_blocks(table(spark, texts), 15).collect()}
+    assert rows == {0: passage, 1: "\none\n\ntwo\n\n\nthree\n\n", 2: "\n"}
+
+
 def blocks_by_brute_force(earlier, later, words, least_words):
     spans = [(i, j) for i in range(len(later)) for j in range(i + 1, len(later) + 1) if sum(words[i:j]) >= least_words]
     there = {tuple(earlier[i:j]) for i in range(len(earlier)) for j in range(i + 1, len(earlier) + 1)}

@@ -1,5 +1,6 @@
 """Operators that judge or rewrite each text, against brute force and the tokenizer libraries. All texts are made up."""
 
+import datetime
 import os
 import random
 import re
@@ -7,6 +8,7 @@ import re
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtside.llm.columns import ready
@@ -187,3 +189,43 @@ def test_quality_keeps_usual_and_rejects_odd_documents(spark):
     assert not any(rows[150 + i].kept for i in range(6))
     assert [rows[150 + i].base_failed for i in range(6)] == [False, False, True, True, True, True]
     assert judge(table(spark, ["x"]).limit(0)).isEmpty()
+
+
+def test_social_numbers_and_dates_stay_valid_and_different(spark):
+    # Made-up numbers and dates.
+    pick = random.Random(2)
+    socials = {f"{area:03}-{pick.randrange(1, 100):02}-{pick.randrange(1, 10000):04}" for area in range(1, 900) if area != 666}
+    days = [datetime.date(1900, 1, 1) + datetime.timedelta(pick.randrange(60_000)) for _ in range(400)]
+    values = [*socials, *(day.strftime(form) for form in ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y") for day in days)]
+    docs = table(spark, [f"see {value}." for value in values]).withColumn("found_values", F.lit(1))
+    rows = {r.doc_id: r for r in pseudonymise(docs, "key").collect()}
+    new = [rows[i].text[4:-1] for i in range(len(values))]
+    assert all(r.n_replaced == 1 and r.found_values == 1 for r in rows.values())
+    assert len(set(new)) == len(set(values))
+    for old, text in zip(values, new):
+        if old in socials:
+            assert re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", text)
+        else:
+            form = "%Y-%m-%d" if "-" in old else "%d.%m.%Y" if "." in old else "%m/%d/%Y"
+            assert datetime.datetime.strptime(text, form)
+    odd = ["31.02.2001", "see 29/02/1984", "13/13/2000", "000-12-1234", "version 10.11.2012.4"]
+    found = {r.doc_id: r for r in pseudonymise(table(spark, odd), "key").collect()}
+    assert [found[i].n_replaced for i in range(5)] == [0, 1, 0, 0, 0]
+
+
+def test_urls_equal_a_look_at_every_rule(spark):
+    pick = random.Random(5)
+    names = ["a", "b", "c.a", "org", "b.org", "x.b.org", "B.ORG"]
+    rules = [("org", "/", "allow"), ("b.org", "/x", "block"), ("a", "/x/y", "block"), ("b.org", "/x/y", "allow")]
+    listed = ["b", "c.a", "b.org"]
+    urls = [None, "", "b.org/x", "http://", "http://b?x", *(f"http://{pick.choice(names)}{pick.choice(['', '/', '/x', '/x/y', '/x/yz?q', '#/x'])}" for _ in range(300))]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, link string")
+    found = judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string"), spark.createDataFrame([(d,) for d in listed], "host string"), url="link")
+    for row in found.collect():
+        rest = row.link.split("://", 1)[1] if row.link and "://" in row.link else ""
+        host = re.match("[^/?#]*", rest)[0]
+        path = re.match("[^?#]*", rest[len(host):])[0]
+        host = host.lower()
+        fits = [(len(p), len(h), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        expected = max(fits)[2:] if fits else (None, "block" if any(f".{host}".endswith(f".{d}") for d in listed) else "allow")
+        assert (row.host, row.path, row.rule, row.verdict) == (host, path, *expected)
