@@ -122,3 +122,18 @@ def compare_drivers(laps: DataFrame) -> DataFrame:
         F.col("first.mean_lap_seconds").alias("leader_mean_lap_seconds"),
         F.col("first.best_lap_seconds").alias("leader_best_lap_seconds"),
     )
+
+
+def lap_chart(laps: DataFrame) -> DataFrame:
+    """Each driver's position, gap to the leader and places gained at the end of each lap of a race.
+
+    A lap ends at its earliest time, so redelivered laps change nothing. Laps
+    are made one row per driver first; a window then holds no more rows than a
+    lap has drivers, or a driver has laps in a race.
+    """
+    finished = laps.groupBy("race_id", "lap", "driver").agg(F.min("time").alias("finished"))
+    on_lap, of_driver = Window.partitionBy("race_id", "lap"), Window.partitionBy("race_id", "driver").orderBy("lap")
+    behind = F.unix_micros("finished") - F.min(F.unix_micros("finished")).over(on_lap)
+    placed = finished.withColumn("position", F.rank().over(on_lap.orderBy("finished")).cast("long")).withColumn("gap_seconds", behind / F.lit(1e6))
+    follows = F.lag(F.col("lap").cast("long")).over(of_driver) == F.col("lap").cast("long") - 1
+    return placed.withColumn("places_gained", F.when(follows, F.lag("position").over(of_driver) - F.col("position")))

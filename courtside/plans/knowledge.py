@@ -116,7 +116,7 @@ def knowledge_index_search(spark: SparkSession, tables: str) -> DataFrame:
     one; all later versions and withdrawals are merged into it.
     """
     articles = load(spark, tables, KNOWLEDGE_ARTICLES).select("doc_id", "language", "text", "updated_at", "version_id")
-    later = F.col("updated_at") > F.lit(newest(articles, "updated_at")) - F.expr("interval 30 days")
+    later = F.col("updated_at") > F.lit(newest(articles, "updated_at")).cast("timestamp") - F.expr("interval 30 days")
     index = VectorIndex.create(articles.where(~later), new_location(spark, "article_index"))
     index.merge(articles.where(later))
     languages = load(spark, tables, TOURNAMENTS).groupBy("tournament").agg(F.min("language").alias("language"))
