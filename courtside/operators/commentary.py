@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from courtside.functions.events import iso_utc
 from courtside.operators.percentiles import exact_percentiles, join_groups
 from courtside.operators.revisions import latest_snapshot
+from courtside.session import cut_lineage
 
 COMMENTARY_CHANNEL = "commentary_channel"
 
@@ -103,7 +104,9 @@ def commentary_latency(commentary: DataFrame, events: DataFrame) -> DataFrame:
     """
     served = events.where("event_id IS NOT NULL AND timestamp IS NOT NULL").groupBy("event_id").agg(F.min_by("timestamp", F.struct("partition", "offset")).alias("served"))
     delay = (F.unix_micros("timestamp") - F.unix_micros("served")) / 1000
-    rows = commentary.join(served, "event_id", "left").select(F.to_date("timestamp").alias("day"), "model_name", delay.alias("delay_ms"), "latency_ms")
+    # Both tables are dealt out by event, so that neither is sent whole to every task, and joined once for all figures.
+    joined = commentary.join(served.hint("merge"), "event_id", "left")
+    rows = cut_lineage(joined.select(F.to_date("timestamp").alias("day"), "model_name", delay.alias("delay_ms"), "latency_ms"))
     keys = ["day", "model_name"]
     report = rows.groupBy(*keys).agg(F.count("*").alias("sentences"), F.count("delay_ms").alias("timed"))
     for value in ("delay_ms", "latency_ms"):

@@ -156,3 +156,16 @@ def test_day_compaction_replaces_only_chosen_days_and_reruns_cleanly(spark, data
     again = sorted(map(tuple, spark.read.parquet(target).collect()), key=repr)
     assert first == again
     assert spark.read.parquet(target).count() == latest_revisions(revisions).count()
+
+
+def test_latency_report_deals_the_log_out_instead_of_broadcasting_it(spark, monkeypatch):
+    from courtside.operators import commentary
+
+    joined = []
+    monkeypatch.setattr(commentary, "cut_lineage", lambda df: joined.append(df) or df)
+    # The sentence is made up for this test.
+    log = spark.createDataFrame([(dt.datetime(2025, 3, 1, 0, 0, 2), "e", "An ace!", 5, "m")], "timestamp timestamp, event_id string, commentary_text string, latency_ms int, model_name string")
+    events = spark.createDataFrame([("e", dt.datetime(2025, 3, 1), 0, 0)], "event_id string, timestamp timestamp, partition int, offset long")
+    report = commentary.commentary_latency(log, events).first()
+    assert (report.timed, report.median_delay_ms, report.median_latency_ms) == (1, 2000.0, 5)
+    assert "Broadcast" not in joined[0]._jdf.queryExecution().executedPlan().toString()
