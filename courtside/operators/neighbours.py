@@ -67,34 +67,57 @@ def _cell_top_k(k: int, exclude_self: bool):
         if q.empty or d.empty:
             return pd.DataFrame({"qid": [], "doc_id": [], "distance": []})
         d = d.sort_values("doc_id", kind="stable")
-        qv = np.stack([np.asarray(v, dtype=np.float64) for v in q["qvec"]])
-        dv = np.stack([np.asarray(v, dtype=np.float64) for v in d["dvec"]])
-        doc_ids = d["doc_id"].to_numpy(dtype=np.int64)
-        qids = q["qid"].to_numpy(dtype=object)
-        tiles = range(0, len(qids), TILE_ROWS)
+        qids, qv = _finite(q["qid"].to_numpy(dtype=object), q["qvec"])
+        doc_ids, dv = _finite(d["doc_id"].to_numpy(dtype=np.int64), d["dvec"])
+        tiles = range(0, max(len(qids), 1), TILE_ROWS)
         return pd.concat([best(qids[i : i + TILE_ROWS], qv[i : i + TILE_ROWS], doc_ids, dv) for i in tiles])
 
     def best(qids: np.ndarray, qv: np.ndarray, doc_ids: np.ndarray, dv: np.ndarray) -> pd.DataFrame:
-        dist = squared_distances(qv, dv)
-        if exclude_self:
-            own = np.array([int(x) for x in qids], dtype=np.int64)
-            dist = np.where(own[:, None] == doc_ids[None, :], np.inf, dist)
-        take = min(k, dist.shape[1])
-        # Stable sort over columns already in doc_id order breaks ties to the lower id.
-        order = np.argsort(dist, axis=1, kind="stable")[:, :take]
-        picked = np.take_along_axis(dist, order, axis=1)
-        out = pd.DataFrame(
-            {
-                "qid": np.repeat(qids, take),
-                "doc_id": doc_ids[order].reshape(-1),
-                "distance": picked.reshape(-1),
-            }
-        )
-        return out[np.isfinite(out["distance"].to_numpy())]
+        own = np.array([int(x) for x in qids], dtype=np.int64) if exclude_self else None
+        row, column = _candidates(qv, dv, k, own, doc_ids)
+        distance = np.zeros(len(row))
+        for j in range(qv.shape[1] if len(row) else 0):
+            diff = qv[row, j] - dv[column, j]
+            distance += diff * diff
+        # Columns are in doc_id order, which breaks ties to the lower id.
+        order = np.lexsort((column, distance, row))
+        row, column, distance = row[order], column[order], distance[order]
+        first = np.searchsorted(row, row)
+        taken = (np.arange(len(row)) - first < k) & np.isfinite(distance)
+        return pd.DataFrame({"qid": qids[row[taken]], "doc_id": doc_ids[column[taken]], "distance": distance[taken]})
 
     return run
 
 
+def _finite(ids: np.ndarray, vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and matrix of the vectors without missing components, which have no distance to anything."""
+    matrix = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
+    known = np.isfinite(matrix).all(axis=1)
+    return ids[known], matrix[known]
+
+
+def _candidates(qv: np.ndarray, dv: np.ndarray, k: int, own: np.ndarray | None, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of all pairs that may be among a query's k nearest, ties included.
+
+    One matrix product gives all distances up to rounding. The documents are cut
+    into strips, and the k-th least of the strips' minima bounds the k-th least
+    distance, so that no row is sorted.
+    """
+    if not len(qv) or not len(dv):
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    q_norm, d_norm = (qv * qv).sum(axis=1), (dv * dv).sum(axis=1)
+    near = qv @ (-2.0 * dv.T)
+    near += d_norm
+    if own is not None:
+        start, end = np.searchsorted(doc_ids, own), np.searchsorted(doc_ids, own, side="right")
+        for i in np.flatnonzero(end > start):
+            near[i, start[i] : end[i]] = np.inf
+    strips = np.minimum.reduceat(near, np.arange(0, len(dv), max(1, min(64, len(dv) // (4 * k)))), axis=1)
+    bound = np.partition(strips, k - 1, axis=1)[:, k - 1] if strips.shape[1] > k else np.full(len(qv), np.finfo(np.float64).max)
+    slack = 1e-9 * (q_norm + d_norm.max())
+    return np.nonzero(near <= (bound + slack)[:, None])
+
+
 def _grid_candidates(
     queries: DataFrame,
     docs: DataFrame,
@@ -125,9 +148,12 @@ def _grid_candidates(
         .select("bucket", "block", "chunk", "doc_id", "dvec")
     )
     keys = ["bucket", "block", "chunk"]
+    # A fixed number of tasks: a cell is much work on little data, and small partitions would be put together.
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        q_cells.groupBy(*keys)
-        .cogroup(d_cells.groupBy(*keys))
+        q_cells.repartition(tasks, *keys)
+        .groupBy(*keys)
+        .cogroup(d_cells.repartition(tasks, *keys).groupBy(*keys))
         .applyInPandas(_cell_top_k(k, exclude_self), _CANDIDATE_SCHEMA)
     )
 

@@ -160,3 +160,11 @@ def test_hot_key_positions_without_exchange_reuse(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert (low, high, distinct) == (1, 400_000, 400_000)
+
+
+def test_distance_cells_are_not_put_together_into_few_tasks(spark):
+    q, d, _ = _vectors(spark, 50, 4, 1, "q"), _vectors(spark, 50, 4, 2), None
+    queries = spark.createDataFrame([("a", [0.0, 1.0])], "qid string, qvec array<double>")
+    docs = spark.createDataFrame([(1, [1.0, 0.0])], "doc_id long, dvec array<double>")
+    plan = nearest(queries, docs, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") >= 2
