@@ -4,7 +4,7 @@ With broker addresses, topics are read and written through Spark's Kafka
 source and sink. Without a broker (replays, backfills, tests), a topic is a
 folder of Parquet files holding the broker's frame columns (``key, value,
 topic, partition, offset, timestamp, timestampType``); a file stream over it
-behaves like the topic, one or more files per micro-batch.
+behaves like the topic, so many files or bytes per micro-batch.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ def read_topic(
     fail_on_data_loss: bool = False,
     max_offsets_per_trigger: int | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of frames from a broker topic or from a folder of frame files."""
     if brokers:
@@ -64,6 +65,8 @@ def read_topic(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(path)
 
 

@@ -5,7 +5,8 @@ overwrite, so a retried batch replaces its own files, and the query's
 checkpoint makes a restart continue after the last committed batch. Frames
 read twice (the same topic, partition and offset, e.g. a replayed file) are
 dropped by Spark's streaming deduplication. It remembers every frame, as frames
-may come any time late; the RocksDB state store keeps that off the heap.
+may come any time late; the RocksDB state store keeps that off the heap, within
+a fixed amount of memory.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from courtside.sources.sinks import layout_by_day, read_written
 from courtside.sources.topics import FRAME_SCHEMA
 
 FRAME_ID = ["topic", "partition", "offset"]
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 class ArchiveSinks:
@@ -83,7 +88,15 @@ def start_archive_stream(frames: DataFrame, location: str, checkpoint: str, kind
         .option("checkpointLocation", checkpoint)
         .foreachBatch(ArchiveSinks(location, kind))
     )
-    return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+    spark = frames.sparkSession
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    try:
+        for key, value in STATE_STORE.items():
+            spark.conf.set(key, value)
+        return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+    finally:  # the query keeps the settings that it started with
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def archived_rows(spark, location: str, kind: str = "serve") -> DataFrame:

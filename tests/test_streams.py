@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from courtside.operators.decode import decode_serve_frames
 from courtside.operators.significance import is_significant, significant_serves
 from courtside.operators.stats import serve_stats
+from courtside.plans import live
 from courtside.sources.topics import read_topic
+from courtside.streaming.archive_stream import start_archive_stream
 from courtside.streaming.commentary_stream import CommentaryHandler, SelectedEvents, start_significant_stream
 from courtside.streaming.stats_stream import emitted_windows, start_stats_stream
 from tests.frames import BASE, frames, serve
@@ -141,3 +143,24 @@ def test_commentary_is_stored_and_announced_by_the_table_rules(spark, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/lines").collect()
     assert [(r.event_id, r.commentary_text, r.rag_docs_used) for r in stored] == [(fast[0]["event_id"], "What a serve!", 3)]
     assert spark.read.parquet(f"{tmp_path}/notices").count() == 1
+
+
+def test_small_files_are_drained_together_into_few_files(spark, tmp_path):
+    for i in range(3):
+        days = [serve(4 * i + j, 86400 * j) for j in range(4)]
+        _batch_file(spark, f"{tmp_path}/serve_frames.parquet", f"f{i}", days, 4 * i)
+    out = live._drained_stats(spark, str(tmp_path), "few_batches")
+    stored = spark.read.parquet(f"{out}/stats")
+    assert [r.batch_id for r in stored.select("batch_id").distinct().collect()] == [0]
+    # One file for each day and one for each cut between tasks, at the most.
+    assert len(stored.inputFiles()) <= 4 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_archive_remembers_frames_off_the_heap(spark, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    _batch_file(spark, f"{tmp_path}/in", "f", [serve(0, 1)], 0)
+    start_archive_stream(read_topic(spark, path=f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    with open(f"{tmp_path}/checkpoint/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get(setting) == before
