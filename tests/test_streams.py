@@ -15,6 +15,8 @@ from courtside.plans import live
 from courtside.sources.topics import read_topic
 from courtside.streaming.archive_stream import start_archive_stream
 from courtside.streaming.commentary_stream import CommentaryHandler, SelectedEvents, start_significant_stream
+from courtside.streaming.running_state import KEY_GROUPS, stream_running_aces
+from courtside.streaming.state_store import start_with_state
 from courtside.streaming.stats_stream import emitted_windows, start_stats_stream
 from tests.frames import BASE, frames, serve
 
@@ -164,3 +166,21 @@ def test_archive_remembers_frames_off_the_heap(spark, tmp_path):
     with open(f"{tmp_path}/checkpoint/offsets/0") as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
     assert spark.conf.get(setting) == before
+
+
+def _drained(writer, spark, tmp_path):
+    query = start_with_state(writer.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True), spark)
+    query.awaitTermination()
+    return [p.stateOperators[0] for p in query.recentProgress if p.numInputRows]
+
+
+def test_running_counts_go_on_across_batches_with_many_keys_in_one_state(spark, tmp_path):
+    events = [serve(i, i, match_id=f"match-{i % 1500}", outcome="ace") for i in range(3000)]
+    _batch_file(spark, f"{tmp_path}/in", "a", events, 0)
+    _batch_file(spark, f"{tmp_path}/in", "b", events[:1500], 3000)
+    frames_stream = read_topic(spark, path=f"{tmp_path}/in", max_files_per_trigger=1)
+    counted = stream_running_aces(decode_serve_frames(frames_stream))
+    states = _drained(counted.writeStream.format("parquet").option("path", f"{tmp_path}/out"), spark, tmp_path)
+    assert len(states) == 2 and all(0 < s.numRowsUpdated <= KEY_GROUPS for s in states)
+    found = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").select("offset", "match_id", "running_aces").collect()}
+    assert found == {(i, f"match-{i % 1500}", 1 + i // 1500) for i in range(4500)}
