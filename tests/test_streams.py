@@ -6,6 +6,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from courtside.operators.decode import decode_serve_frames
@@ -16,7 +17,7 @@ from courtside.sources.topics import read_topic
 from courtside.streaming.archive_stream import start_archive_stream
 from courtside.streaming.commentary_stream import CommentaryHandler, SelectedEvents, start_significant_stream
 from courtside.streaming.running_state import KEY_GROUPS, stream_running_aces
-from courtside.streaming.state_store import start_with_state
+from courtside.streaming.state_store import LEAST_PARTS, start_with_state
 from courtside.streaming.stats_stream import emitted_windows, start_stats_stream
 from tests.frames import BASE, frames, serve
 
@@ -184,3 +185,19 @@ def test_running_counts_go_on_across_batches_with_many_keys_in_one_state(spark,
     assert len(states) == 2 and all(0 < s.numRowsUpdated <= KEY_GROUPS for s in states)
     found = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").select("offset", "match_id", "running_aces").collect()}
     assert found == {(i, f"match-{i % 1500}", 1 + i // 1500) for i in range(4500)}
+
+
+@pytest.mark.parametrize("start", [start_stats_stream])
+def test_state_is_kept_off_the_heap_in_one_part_for_each_core(spark, tmp_path, start):
+    _batch_file(spark, f"{tmp_path}/in", "a", [serve(0, 0)], 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        query = start(read_topic(spark, path=f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint", trigger={"availableNow": True})
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = query.recentProgress[0].stateOperators[0]
+    assert state.numShufflePartitions == max(LEAST_PARTS, spark.sparkContext.defaultParallelism)
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
