@@ -187,7 +187,7 @@ def test_running_counts_go_on_across_batches_with_many_keys_in_one_state(spark,
     assert found == {(i, f"match-{i % 1500}", 1 + i // 1500) for i in range(4500)}
 
 
-@pytest.mark.parametrize("start", [start_stats_stream])
+@pytest.mark.parametrize("start", [start_stats_stream, start_archive_stream])
 def test_state_is_kept_off_the_heap_in_one_part_for_each_core(spark, tmp_path, start):
     _batch_file(spark, f"{tmp_path}/in", "a", [serve(0, 0)], 0)
     before = spark.conf.get("spark.sql.shuffle.partitions")
