@@ -27,6 +27,8 @@ from courtside.operators.vector_index import VectorIndex
 from courtside.session import cut_lineage, ship_package
 
 CONTEXT_DOCUMENTS = 3
+#: Rows that are given a text in one go. A text that more rows need is sent to several tasks.
+ROWS_PER_TEXT = 2048
 
 # Fixed instruction sent with every prompt.
 SYSTEM_MESSAGE = (
@@ -60,9 +62,18 @@ def embed_texts(df: DataFrame, text_col: str, embedder_factory: EmbedderFactory,
 
 
 def _query_vectors(queries: DataFrame, embed: Callable[[Column], Column]) -> DataFrame:
-    """One vector per distinct search text: repeated texts are embedded once."""
-    texts = queries.select(F.col("query_text").alias("qid")).filter(F.col("qid").isNotNull()).distinct()
-    return texts.select("qid", embed(F.col("qid")).alias("qvec"))
+    """One vector per distinct search text: repeated texts are embedded once.
+
+    The texts are dealt over a fixed number of tasks: they are small and
+    embedding them is much work, so one task would get them all. The vectors
+    are stored, as a search reads them several times.
+    """
+    texts = queries.select(F.col("query_text").alias("qid")).filter(F.col("qid").isNotNull())
+    return cut_lineage(texts.repartition(_tasks(queries), "qid").distinct().select("qid", embed(F.col("qid")).alias("qvec")))
+
+
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def embed_documents(docs: DataFrame, embed: Callable[[Column], Column] = hashing_embedding) -> DataFrame:
@@ -93,17 +104,38 @@ def context_for_queries(
 
 
 def _with_context(queries: DataFrame, found: DataFrame, docs: DataFrame, key: str) -> DataFrame:
-    """``queries`` with the ids and joined texts of the documents found for their ``key``."""
-    with_text = found.join(docs.select("doc_id", "text"), "doc_id")
-    per_query = with_text.groupBy("qid").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "doc_id", "text"))).alias("hits")
-    )
-    shaped = per_query.select(
-        F.col("qid").alias(key),
-        F.transform("hits", lambda h: h["doc_id"]).alias("doc_ids"),
-        F.array_join(F.transform("hits", lambda h: h["text"]), "\n\n").alias("context"),
+    """``queries`` with the ids and joined texts of the documents found for their ``key``.
+
+    A few documents may be near to most queries, and texts are far longer than
+    all else in a row. So each context is put together once for all rows with
+    the same documents, and only ids are exchanged for each row.
+    """
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "doc_id")))
+    hits = cut_lineage(found.groupBy(F.col("qid").alias(key)).agg(ranked.alias("_hits")))
+    rows = queries.join(hits, key, "left")
+    rows = _in_parts(rows, "_hits", F.xxhash64(*queries.columns))
+    tasks = _tasks(queries)
+
+    wanted = rows.where(F.col("_hits").isNotNull()).select("_hits", "_part").distinct()
+    wanted = wanted.select("_hits", F.col("_part").alias("_of"), F.explode("_hits").alias("hit")).select("_hits", "_of", "hit.*")
+    parts = _part_counts(wanted, "doc_id")
+    texts = docs.select("doc_id", "text").join(parts, "doc_id").withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    wanted = _in_parts(wanted, "doc_id", F.xxhash64("_hits", "_of"))
+    # Fixed numbers of tasks: what is joined is small, what comes out of it is not.
+    with_text = wanted.repartition(tasks, "doc_id", "_part").join(texts.repartition(tasks, "doc_id", "_part"), ["doc_id", "_part"])
+    contexts = (
+        with_text.select("_hits", F.col("_of").alias("_part"), F.struct("rank", "doc_id", "text").alias("hit"))
+        .repartition(tasks, "_hits", "_part")
+        .groupBy("_hits", "_part")
+        .agg(F.sort_array(F.collect_list("hit")).alias("hits"))
+        .select(
+            "_hits",
+            "_part",
+            F.transform("hits", lambda h: h["doc_id"]).alias("doc_ids"),
+            F.array_join(F.transform("hits", lambda h: h["text"]), "\n\n").alias("context"),
+        )
     )
-    joined = queries.join(shaped, key, "left")
+    joined = rows.repartition(tasks, "_hits", "_part").join(contexts, ["_hits", "_part"], "left")
     return joined.select(
         *[c for c in queries.columns],
         F.coalesce("doc_ids", F.array().cast("array<bigint>")).alias("doc_ids"),
@@ -111,6 +143,20 @@ def _with_context(queries: DataFrame, found: DataFrame, docs: DataFrame, key: st
     )
 
 
+def _part_counts(rows: DataFrame, key: str) -> DataFrame:
+    """In how many parts (``_parts``) the rows of each key are joined with its text."""
+    return rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_TEXT)).cast("int").alias("_parts"))
+
+
+def _in_parts(rows: DataFrame, key: str, row_hash: Column) -> DataFrame:
+    """The rows with the part (``_part``) of their key's rows that they belong to.
+
+    Rows without a key need no text and go anywhere.
+    """
+    parts = rows.join(_part_counts(rows, key), key, "left")
+    return parts.withColumn("_part", F.coalesce(F.pmod(row_hash, F.col("_parts")), F.pmod(row_hash, F.lit(ROWS_PER_TEXT))).cast("int")).drop("_parts")
+
+
 def context_from_index(queries: DataFrame, index: VectorIndex, k: int = CONTEXT_DOCUMENTS) -> DataFrame:
     """``context_for_queries`` on a stored index, for rows with ``query_text`` and ``language``.
 

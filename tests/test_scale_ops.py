@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from courtside.functions.embedding import HashingEmbedder, hashing_embedding
+from courtside.operators import retrieval
 from courtside.operators.neighbours import approximate_nearest, nearest, squared_distances
 from courtside.operators.sequence import Measures, ordered_scan
 
@@ -168,3 +169,20 @@ def test_distance_cells_are_not_put_together_into_few_tasks(spark):
     docs = spark.createDataFrame([(1, [1.0, 0.0])], "doc_id long, dvec array<double>")
     plan = nearest(queries, docs, 3)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_NUM") >= 2
+
+
+def test_search_texts_are_embedded_in_many_tasks(spark):
+    queries = spark.range(100).selectExpr("concat('player ', id) query_text")
+    vectors = retrieval._query_vectors(queries, hashing_embedding)
+    assert vectors.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert vectors.count() == 100
+
+
+def test_a_document_near_to_most_queries_is_sent_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "ROWS_PER_TEXT", 7)
+    queries = spark.range(60).selectExpr("id", "if(id = 59, null, concat('q', id % 40)) query_text")
+    found = spark.range(40).selectExpr("concat('q', id) qid", "explode(array(struct(1 rank, 5L doc_id), struct(2 rank, id % 3 doc_id))) hit").select("qid", "hit.*")
+    docs = spark.range(6).selectExpr("id doc_id", "concat('text ', id) text")
+    got = {r["id"]: (r["doc_ids"], r["context"]) for r in retrieval._with_context(queries, found, docs, "query_text").collect()}
+    other = {i: i % 40 % 3 for i in range(59)}
+    assert got == {i: ([5, d], f"text 5\n\ntext {d}") for i, d in other.items()} | {59: ([], "")}
