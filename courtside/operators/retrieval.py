@@ -213,16 +213,21 @@ def strip_reply(text: str | None) -> str | None:
     return None if text is None else text.strip()
 
 
-def generate_text(prompts: DataFrame, generator_factory: GeneratorFactory, model_name: str) -> DataFrame:
+def generate_text(prompts: DataFrame, generator_factory: GeneratorFactory, model_name: str,
+                  keep: tuple[str, ...] | None = None) -> DataFrame:
     """Call a user-supplied model on each prompt: stripped reply and generation time.
 
+    ``keep`` names the columns of ``prompts`` to return, which are all unless
+    told otherwise. Prompts are long, so leave them out where only replies count.
+
     ``generator_factory()`` is called once per task and returns a callable
     mapping a list of (system, user) message pairs to replies. Latency is the
     batch's generation time shared evenly by its prompts, in whole milliseconds.
     """
     ship_package(prompts.sparkSession)
+    kept = prompts.columns if keep is None else list(keep)
     schema = T.StructType(
-        prompts.schema.fields
+        [prompts.schema[c] for c in kept]
         + [
             T.StructField("commentary_text", T.StringType()),
             T.StructField("latency_ms", T.IntegerType()),
@@ -236,6 +241,7 @@ def generate_text(prompts: DataFrame, generator_factory: GeneratorFactory, model
             if batch.empty:
                 continue
             pairs = list(zip(batch["system_message"].tolist(), batch["user_message"].tolist()))
+            batch = batch[kept].copy()
             start = time.perf_counter()
             replies = model(pairs)
             elapsed_ms = (time.perf_counter() - start) * 1000.0

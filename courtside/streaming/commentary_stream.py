@@ -82,9 +82,9 @@ class CommentaryHandler:
             "rag_docs_used", F.size("doc_ids").cast("smallint")
         )
         prompts = build_prompts(with_context, keep=("rag_docs_used", "player"))
-        generated = generate_text(prompts, self.generator_factory, self.model_name).withColumn(
-            "written_at", F.current_timestamp()
-        )
+        generated = generate_text(
+            prompts, self.generator_factory, self.model_name, keep=("event_id", "rag_docs_used", "player")
+        ).withColumn("written_at", F.current_timestamp())
         generated.persist()
         try:
             rows = generated.select(

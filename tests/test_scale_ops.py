@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from courtside.functions.embedding import HashingEmbedder, hashing_embedding
+from courtside.functions.models import template_generator
 from courtside.operators import retrieval
 from courtside.operators.neighbours import approximate_nearest, nearest, squared_distances
 from courtside.operators.sequence import Measures, ordered_scan
@@ -186,3 +187,10 @@ def test_a_document_near_to_most_queries_is_sent_to_several_tasks(spark, monkeyp
     got = {r["id"]: (r["doc_ids"], r["context"]) for r in retrieval._with_context(queries, found, docs, "query_text").collect()}
     other = {i: i % 40 % 3 for i in range(59)}
     assert got == {i: ([5, d], f"text 5\n\ntext {d}") for i, d in other.items()} | {59: ([], "")}
+
+
+def test_replies_without_their_prompts(spark):
+    prompts = spark.createDataFrame([("e1", "s", "u")], "event_id string, system_message string, user_message string")
+    got = retrieval.generate_text(prompts, template_generator, "m", keep=("event_id",))
+    assert got.columns == ["event_id", "commentary_text", "latency_ms", "model_name"]
+    assert got.first()["commentary_text"] == "The server serves an ace."
