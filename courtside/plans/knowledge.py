@@ -89,7 +89,7 @@ def generate_commentary(spark: SparkSession, tables: str) -> DataFrame:
 def commentary_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Commentary table rows for every notable ace: notable aces to retrieval, prompts and sentences."""
     prompts = _prompts(spark, tables, keep=("rag_docs_used",))
-    generated = retrieval.generate_text(prompts, template_generator, TemplateGenerator.name)
+    generated = retrieval.generate_text(prompts, template_generator, TemplateGenerator.name, keep=("event_id", "rag_docs_used"))
     return generated.select(
         F.current_timestamp().alias("timestamp"),
         "event_id",
