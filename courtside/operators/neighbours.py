@@ -106,16 +106,26 @@ def _candidates(qv: np.ndarray, dv: np.ndarray, k: int, own: np.ndarray | None,
     if not len(qv) or not len(dv):
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     q_norm, d_norm = (qv * qv).sum(axis=1), (dv * dv).sum(axis=1)
-    near = qv @ (-2.0 * dv.T)
-    near += d_norm
+    kind = _precision(q_norm, d_norm)
+    # The last column adds each document's own norm.
+    near = np.c_[qv, np.ones(len(qv))].astype(kind) @ np.c_[-2.0 * dv, d_norm].astype(kind).T
     if own is not None:
         start, end = np.searchsorted(doc_ids, own), np.searchsorted(doc_ids, own, side="right")
         for i in np.flatnonzero(end > start):
             near[i, start[i] : end[i]] = np.inf
     strips = np.minimum.reduceat(near, np.arange(0, len(dv), max(1, min(64, len(dv) // (4 * k)))), axis=1)
-    bound = np.partition(strips, k - 1, axis=1)[:, k - 1] if strips.shape[1] > k else np.full(len(qv), np.finfo(np.float64).max)
-    slack = 1e-9 * (q_norm + d_norm.max())
-    return np.nonzero(near <= (bound + slack)[:, None])
+    if strips.shape[1] <= k:
+        return np.nonzero(near <= np.finfo(kind).max)
+    slack = 4 * (qv.shape[1] + 8) * np.finfo(kind).eps * (q_norm + d_norm.max())
+    bound = np.partition(strips, k - 1, axis=1)[:, k - 1] + slack
+    return np.nonzero(near <= np.minimum(bound, np.finfo(kind).max).astype(kind)[:, None])
+
+
+def _precision(q_norm: np.ndarray, d_norm: np.ndarray) -> type:
+    """Single precision, which is faster, for vectors of usual and similar lengths: others would have too many candidates."""
+    longest = d_norm.max()
+    usual = 1e-12 < longest < 1e12 and longest <= 100 * np.median(d_norm) and q_norm.max() <= 100 * longest
+    return np.float32 if usual else np.float64
 
 
 def _grid_candidates(

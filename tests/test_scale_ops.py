@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from courtside.functions.embedding import HashingEmbedder, hashing_embedding
 from courtside.functions.models import template_generator
 from courtside.operators import retrieval
-from courtside.operators.neighbours import approximate_nearest, nearest, squared_distances
+from courtside.operators.neighbours import _candidates, approximate_nearest, nearest, squared_distances
 from courtside.operators.sequence import Measures, ordered_scan
 
 
@@ -194,3 +194,14 @@ def test_replies_without_their_prompts(spark):
     got = retrieval.generate_text(prompts, template_generator, "m", keep=("event_id",))
     assert got.columns == ["event_id", "commentary_text", "latency_ms", "model_name"]
     assert got.first()["commentary_text"] == "The server serves an ace."
+
+
+@pytest.mark.parametrize("scale", [1e-9, 1.0, 1e9])
+def test_candidates_hold_the_nearest_of_vectors_of_any_length(scale):
+    rng = np.random.default_rng(8)
+    d, q = rng.standard_normal((900, 16)) * scale, rng.standard_normal((50, 16)) * scale
+    d[700] = d[3] * (1 + 1e-12)
+    row, column = _candidates(q, d, 3, None, np.arange(900))
+    nearest_three = np.argsort(squared_distances(q, d), axis=1)[:, :3]
+    assert {(i, j) for i, near in enumerate(nearest_three) for j in near} <= set(zip(row, column))
+    assert len(row) < 50 * 30
