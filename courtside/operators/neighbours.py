@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from courtside.session import ship_package
+from courtside.session import cut_lineage, ship_package
 
 QUERY_BLOCK_ROWS = 8192
 DOC_CHUNK_ROWS = 8192
@@ -273,7 +273,8 @@ def approximate_nearest(
     )
     candidates = _grid_candidates(q, d, k, False, query_block_rows, doc_chunk_rows)
     unique = candidates.groupBy("qid", "doc_id").agg(F.min("distance").alias("distance"))
-    found = _best_k(unique, k)
+    # Stored, as it is read twice below.
+    found = cut_lineage(_best_k(unique, k).select("qid", "rank", "doc_id", "distance"))
     wanted = min(k, corpus)
     counts = found.groupBy("qid").agg(F.count(F.lit(1)).alias("found"))
     short = (
@@ -282,5 +283,5 @@ def approximate_nearest(
         .select("qid", "qvec")
     )
     exact = nearest(short, docs, k, False, query_block_rows, doc_chunk_rows)
-    complete = found.join(short.select("qid"), "qid", "left_anti").select("qid", "rank", "doc_id", "distance")
+    complete = found.join(short.select("qid"), "qid", "left_anti")
     return complete.unionByName(exact)

@@ -99,7 +99,8 @@ def context_for_queries(
     """
     qv = _query_vectors(queries, embed)
     dv = doc_vectors if doc_vectors is not None else embed_documents(docs, embed)
-    found = approximate_nearest(qv, dv, k) if approximate else nearest(qv, dv, k)
+    # The approximate search reads the document vectors several times.
+    found = approximate_nearest(qv, cut_lineage(dv), k) if approximate else nearest(qv, dv, k)
     return _with_context(queries, found, docs, "query_text")
 
 

@@ -205,3 +205,10 @@ def test_candidates_hold_the_nearest_of_vectors_of_any_length(scale):
     nearest_three = np.argsort(squared_distances(q, d), axis=1)[:, :3]
     assert {(i, j) for i, near in enumerate(nearest_three) for j in near} <= set(zip(row, column))
     assert len(row) < 50 * 30
+
+
+def test_near_buckets_are_compared_once(spark):
+    queries = spark.createDataFrame([("a", [0.0, 1.0])], "qid string, qvec array<double>")
+    docs = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "doc_id long, dvec array<double>")
+    plan = approximate_nearest(queries, docs, 1, dims=2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FlatMapCoGroupsInPandas") <= 2  # the exact search for queries that found too little, in both halves of a plan
