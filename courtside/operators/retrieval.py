@@ -164,7 +164,7 @@ def context_from_index(queries: DataFrame, index: VectorIndex, k: int = CONTEXT_
     Documents must be in the row's language; where it is null, any will do.
     """
     keyed = queries.withColumn("search", F.to_json(F.struct("language", "query_text")))
-    asked = keyed.where(F.col("query_text").isNotNull()).select("search", "language", "query_text").distinct()
+    asked = keyed.where(F.col("query_text").isNotNull()).select("search", "language", "query_text").repartition(_tasks(queries), "search", "language", "query_text").distinct()
     asked = cut_lineage(asked.select(F.col("search").alias("qid"), "language", index.embed(F.col("query_text")).alias("qvec")))
     return _with_context(keyed, cut_lineage(index.search(asked, k, index.probes_for(asked, k))), index.documents(), "search").drop("search")
 
