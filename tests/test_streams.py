@@ -201,3 +201,9 @@ def test_state_is_kept_off_the_heap_in_one_part_for_each_core(spark, tmp_path, s
     state = query.recentProgress[0].stateOperators[0]
     assert state.numShufflePartitions == max(LEAST_PARTS, spark.sparkContext.defaultParallelism)
     assert any(name.startswith("rocksdb") for name in state.customMetrics)
+
+
+def test_stats_stream_runs_no_micro_batch_without_input(spark, tmp_path):
+    _batch_file(spark, f"{tmp_path}/in", "a", [serve(0, 0), serve(1, 3600)], 0)
+    start_stats_stream(read_topic(spark, path=f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    assert [name for name in os.listdir(f"{tmp_path}/checkpoint/commits") if name.isdigit()] == ["0"]
