@@ -207,3 +207,23 @@ def test_stats_stream_runs_no_micro_batch_without_input(spark, tmp_path):
     _batch_file(spark, f"{tmp_path}/in", "a", [serve(0, 0), serve(1, 3600)], 0)
     start_stats_stream(read_topic(spark, path=f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint", trigger={"availableNow": True}).awaitTermination()
     assert [name for name in os.listdir(f"{tmp_path}/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
+def test_stored_topic_is_decoded_in_more_tasks_than_there_are_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    aces = [serve(n, n, outcome="ace", ace_count=5) for n in range(10 * cores)]
+    frames(spark, aces).repartitionByRange(10 * cores, "offset").write.parquet(f"{tmp_path}/serve_frames.parquet")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    found = live.significant_serves_stream(spark, str(tmp_path))
+    assert found.count() == len(aces)
+    # Each task with notable aces stores a file of them.
+    assert len(found.inputFiles()) >= 2 * cores
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_stored_topic_of_one_row_group_is_decoded_in_many_tasks(spark, tmp_path):
+    aces = [serve(n, n, outcome="ace", ace_count=5) for n in range(200)]
+    _batch_file(spark, f"{tmp_path}/serve_frames.parquet", "all", aces, 0)
+    found = live.significant_serves_stream(spark, str(tmp_path))
+    assert found.count() == len(aces)
+    assert len(found.inputFiles()) == spark.sparkContext.defaultParallelism
